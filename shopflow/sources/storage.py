@@ -40,3 +40,30 @@ def materialize(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, cutting its lineage at a durable table."""
     write_table(df, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the inputs' locations, total sizes and modification times.
+
+    Saved models and reports are stored under this digest, so they are reused only while their
+    inputs are unchanged.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        qualified = fs.makeQualified(hpath)
+        status = fs.getFileStatus(qualified)
+        size = fs.getContentSummary(qualified).getLength()
+        parts.append(f"{qualified.toString()}|{size}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
