@@ -11,6 +11,7 @@ exactly as written.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,8 +70,12 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def ingest(lines: DataFrame, accepted_path: str, rejected_path: str) -> None:
     """Write accepted rows as a typed table and rejected lines to a quarantine table.
 
-    Both writes overwrite, so a rerun replaces the outputs instead of appending.
+    Lines are parsed once (kept in memory or on local disk for the two writes). Both writes
+    overwrite, so a rerun replaces the outputs instead of appending.
     """
-    parsed = parse_lines(lines)
-    write_table(accepted_actions(parsed), accepted_path)
-    write_table(rejected_lines(parsed), rejected_path)
+    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(accepted_actions(parsed), accepted_path)
+        write_table(rejected_lines(parsed), rejected_path)
+    finally:
+        parsed.unpersist()

@@ -258,3 +258,27 @@ def test_score_vector_has_unit_norm(spark, sf001):
     assert math.isclose(norm, 1.0, rel_tol=1e-9)
     assert scores.where("score < 0").count() == 0
     counts.unpersist()
+
+
+def test_text_files_parse_like_line_tables(spark, tmp_path):
+    # Two small export files made up for the test, one with a byte-order mark and a header line.
+    (tmp_path / "a.csv").write_text("\ufeffuser_id,item_id,category_id,behavior,ts\n1,2,3,pv,10\n1,2,3,buy,11\n")
+    (tmp_path / "b.csv").write_text("5,6,7,cart,12\nbad\n")
+    from shopflow.sources.files import read_lines
+
+    lines = read_lines(spark, str(tmp_path))
+    parsed = behavior_csv.parse_lines(lines)
+    ok = sorted((r["user_id"], r["behavior"]) for r in behavior_csv.accepted_actions(parsed).collect())
+    assert ok == [(1, "buy"), (1, "pv"), (5, "cart")]
+    bad = {(r["file_name"].rsplit("/", 1)[-1], r["line_no"], r["reason"]) for r in behavior_csv.rejected_lines(parsed).collect()}
+    assert bad == {("a.csv", 1, "bad_integer"), ("b.csv", 2, "field_count")}
+
+
+def test_uniform_integers(spark):
+    from shopflow.sources.files import uniform_integers
+
+    df = uniform_integers(spark, 100, 1, -10000, seed=1, partitions=10)
+    stats = df.agg(F.count("*"), F.min("value"), F.max("value"), F.countDistinct("value")).first()
+    assert tuple(stats) == (10000, 1, 100, 100)
+    again = uniform_integers(spark, 1, 100, 10000, seed=1, partitions=3)
+    assert df.exceptAll(again).count() == 0
