@@ -1,0 +1,80 @@
+"""Forests built from independently trained component forests.
+
+A random forest's trees are trained independently (each on its own bootstrap sample with its own
+feature subsets), so a forest of ``a + b`` trees is equivalent to two forests of ``a`` and ``b``
+trees with different seeds, its class probability being their tree-weighted average. Grid
+candidates that differ only in their number of trees can therefore share trees: the counts
+150, 200, 250 and 300 are prefixes of components of 150, 50, 50 and 50 trees, which trains 300
+trees instead of 900 and scores all four candidates in one pass.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def increments(tree_counts: Sequence[int]) -> list[int]:
+    """Component sizes whose running sums are the sorted distinct tree counts."""
+    counts = sorted(set(tree_counts))
+    return [c - p for p, c in zip([0, *counts[:-1]], counts)]
+
+
+@dataclass
+class ForestEnsemble:
+    """A forest given as components ``[(model, trees)]``; probability = tree-weighted average."""
+
+    components: list[tuple[RandomForestClassificationModel, int]]
+
+    @property
+    def num_trees(self) -> int:
+        return sum(n for _, n in self.components)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add ``probability`` of class 1 and ``prediction`` (1 when probability > 0.5)."""
+        return predict_prefixes(self.components, df, [len(self.components)], keep=df.columns).drop("_prefix")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        for k, (model, _) in enumerate(self.components):
+            model.write().overwrite().save(f"{path}/component_{k}")
+        manifest = json.dumps([n for _, n in self.components])
+        spark.createDataFrame([(manifest,)], "trees string").coalesce(1).write.mode("overwrite").json(f"{path}/manifest")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> ForestEnsemble:
+        trees = json.loads(spark.read.json(f"{path}/manifest").first()["trees"])
+        return ForestEnsemble(
+            [(RandomForestClassificationModel.load(f"{path}/component_{k}"), n) for k, n in enumerate(trees)]
+        )
+
+
+def predict_prefixes(
+    components: Sequence[tuple[RandomForestClassificationModel, int]],
+    df: DataFrame,
+    prefixes: Sequence[int],
+    keep: Sequence[str],
+) -> DataFrame:
+    """One row per input row and prefix length ``k``: the forest of the first ``k`` components.
+
+    The components score the rows one after another in the same pass; each adds one column.
+    """
+    scored = df
+    cols = []
+    for k, (model, _) in enumerate(components):
+        name = f"_p{k}"
+        scored = model.transform(scored).withColumn(name, vector_to_array(F.col("probability")).getItem(1))
+        scored = scored.drop("rawPrediction", "probability", "prediction")
+        cols.append(name)
+    options = []
+    for k in prefixes:
+        total = sum(n for _, n in components[:k])
+        prob = sum(F.col(cols[j]) * F.lit(float(n)) for j, (_, n) in enumerate(components[:k])) / F.lit(float(total))
+        options.append(F.struct(F.lit(k).alias("_prefix"), prob.alias("probability")))
+    out = scored.select(*keep, F.inline(F.array(*options)))
+    return out.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))

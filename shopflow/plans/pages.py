@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.ml import evaluation, selection, sgd, trees
+from shopflow.ml.ensembles import ForestEnsemble
 from shopflow.ml import features as feat
 from shopflow.sources import page_tsv, tables
 from shopflow.sources.storage import (
@@ -329,14 +330,14 @@ def run_forest_selection(spark: SparkSession, folder: str, home: str) -> None:
     _quarantine(spark, folder, f"{home}/forest/rejects")
     prepared = selection.prepare(labeled_records(spark, folder), scaled=False)
     try:
-        rows, best = selection.run_grid(prepared, selection.make_forest, selection.FOREST_GRID)
+        rows, best = selection.run_forest_grid(prepared, selection.FOREST_GRID)
         board = selection.leaderboard(spark, rows, selection.FOREST_PARAMS, best.candidate)
         write_table(board, f"{home}/forest/leaderboard")
-        test_hard, test_soft = _test_report(prepared, trees.predict(best.model, prepared.part("test")))
+        test_hard, test_soft = _test_report(prepared, best.model.transform(prepared.part("test")))
         val_soft = next(r[-2] for r in rows if r[0] == best.candidate)
         report = spark.createDataFrame([("forest", best.candidate, val_soft, test_hard, test_soft)], REPORT_SCHEMA)
         write_table(report, f"{home}/forest/test_report")
-        best.model.write().overwrite().save(f"{home}/forest/model")
+        best.model.save(spark, f"{home}/forest/model")
         prepared.dictionary.write().overwrite().save(f"{home}/forest/dictionary")
     finally:
         prepared.release()
@@ -373,7 +374,10 @@ def _selection_home(spark: SparkSession, folder: str, family: str, rerun: bool)
 
 
 def forest_model_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """128 random forests ranked on validation AUC; the best is saved with its dictionary."""
+    """128 random forests ranked on validation AUC; the best is saved with its dictionary.
+
+    Candidates that differ only in their number of trees share trees (see ``ml.ensembles``).
+    """
     home = _selection_home(spark, folder, "forest", rerun=True)
     return spark.read.parquet(f"{home}/forest/leaderboard")
 
@@ -396,7 +400,7 @@ def model_test_report(spark: SparkSession, folder: str) -> DataFrame:
 def page_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score unlabeled pages with the saved best forest and name the predicted classes."""
     home = _selection_home(spark, folder, "forest", rerun=False)
-    model = trees.load_forest(f"{home}/forest/model")
+    model = ForestEnsemble.load(spark, f"{home}/forest/model")
     dictionary = StringIndexerModel.load(f"{home}/forest/dictionary")
     run = new_run_dir(spark, "page_scoring")
     lines = tables.page_test_lines(spark, folder)
@@ -404,7 +408,7 @@ def page_scoring(spark: SparkSession, folder: str) -> DataFrame:
     write_table(page_tsv.rejects(parsed), f"{run}/rejects")
     records = page_tsv.records(parsed, labeled=False)
     vec = selection.featurize(records, dictionary, keep=("line_id", "url", "page_id"))
-    pred = trees.predict(model, vec)
+    pred = model.transform(vec)
     # The class dictionary has one row per class, so broadcasting it is bounded.
     classes = F.broadcast(tables.page_classes(spark, folder))
     out = pred.join(classes, pred["prediction"] == classes["label"], "left").select(
