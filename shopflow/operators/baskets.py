@@ -10,7 +10,7 @@ from shopflow.functions.columns import is_non_view
 from shopflow.operators.behavior import valid_actions
 
 DAY_SECONDS = 86400
-# The original basket width: 84,600 s (23.5 hours).
+# The legacy basket width: 84,600 s (23.5 hours).
 AS_WRITTEN_WIDTH_SECONDS = 84600
 
 
@@ -48,7 +48,7 @@ def daily_baskets(df: DataFrame, width_seconds: int = DAY_SECONDS, t0: int | Non
 
 
 def baskets_as_written(df: DataFrame, width_seconds: int = AS_WRITTEN_WIDTH_SECONDS) -> DataFrame:
-    """Baskets over the original windows: both ends inclusive, trailing partial window dropped.
+    """Baskets over the legacy windows: both ends inclusive, trailing partial window dropped.
 
     Windows ``w = 0 .. D - 1`` with ``D = floor((t1 - t0) / width)`` cover
     ``[t0 + width * w, t0 + width * (w + 1)]``; a row on a boundary belongs to both windows.

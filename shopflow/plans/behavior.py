@@ -9,7 +9,7 @@ from shopflow.operators import behavior as ops
 from shopflow.sources import tables
 from shopflow.sources.storage import materialize, new_run_dir, write_table
 
-# Valid rows of the log, shared by the reference SQL below.
+# Valid rows of the log, shared by the DuckDB check queries below.
 VALID_ACTIONS_SQL = "SELECT * FROM user_actions WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL"
 ORDER_SQL = "ts, item_id NULLS FIRST, behavior NULLS FIRST, category_id NULLS FIRST"
 

@@ -21,7 +21,7 @@ from shopflow.sources.storage import (
     write_table,
 )
 
-# The reference's single-tree settings.
+# Single-tree settings: entropy impurity, depth 5, 5 bins.
 TREE_IMPURITY, TREE_DEPTH, TREE_BINS = "entropy", 5, 5
 # Forest of 100 trees; impurity, depth and bins are ours.
 FOREST_TREES, FOREST_IMPURITY, FOREST_DEPTH, FOREST_BINS = 100, "gini", 10, 32

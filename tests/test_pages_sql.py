@@ -1,4 +1,4 @@
-"""Page parsing, features, evaluation and CSV ingestion against DuckDB reference queries."""
+"""Page parsing, features, evaluation and CSV ingestion against DuckDB check queries."""
 
 import pytest
 from compare import assert_same
