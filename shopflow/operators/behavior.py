@@ -260,3 +260,41 @@ def quality_report(
     )
     stack = ", ".join(f"'{c}', cast({c} as bigint)" for c in QUALITY_CHECKS)
     return both.selectExpr(f"stack({len(QUALITY_CHECKS)}, {stack}) as (check, rows)")
+
+
+def item_conversion_funnel(df: DataFrame) -> DataFrame:
+    """Per item: distinct users who viewed, carted and bought it, and the view-to-buy rate.
+
+    ``view_to_buy`` is buyers / viewers (NULL without viewers). Distinct counts are planned as a
+    two-phase aggregate on (item, user), so a popular item is spread over many tasks.
+    """
+    v = valid_actions(df)
+    return v.groupBy("item_id").agg(
+        F.count_distinct(F.when(behavior_is("pv"), F.col("user_id"))).alias("viewers"),
+        F.count_distinct(F.when(behavior_is("cart"), F.col("user_id"))).alias("carters"),
+        F.count_distinct(F.when(behavior_is("buy"), F.col("user_id"))).alias("buyers"),
+        F.count_if(behavior_is("buy")).alias("purchases"),
+    ).withColumn(
+        "view_to_buy",
+        F.when(F.col("viewers") > 0, F.col("buyers") / F.col("viewers")).cast("double"),
+    )
+
+
+def category_behavior_counts(df: DataFrame) -> DataFrame:
+    """Per category (NULL as its own group): rows of each exact behavior and distinct users."""
+    v = valid_actions(df)
+    return v.groupBy("category_id").agg(
+        *[F.count_if(behavior_is(b)).alias(f"{b}_rows") for b in ("pv", "buy", "cart", "fav")],
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("user_id").alias("users"),
+    )
+
+
+def hourly_behavior_profile(df: DataFrame) -> DataFrame:
+    """Rows and distinct users per UTC hour of day of the event and exact behavior value."""
+    from shopflow.functions.columns import utc_hour
+
+    v = valid_actions(df)
+    return v.groupBy(utc_hour("ts").alias("hour_of_day"), "behavior").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users")
+    )

@@ -230,3 +230,49 @@ SELECT "check", rows::BIGINT AS rows FROM c
 UNPIVOT (rows FOR "check" IN (null_item, null_ts, null_behavior, unknown_behavior, ts_outside_span,
                               ts_after_arrival, late_arrival, exact_duplicate))
 """
+
+
+def item_conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per item: distinct viewers, carters and buyers, purchases and the view-to-buy rate."""
+    return ops.item_conversion_funnel(tables.user_actions(spark, folder))
+
+
+ITEM_CONVERSION_FUNNEL_SQL = f"""
+SELECT item_id,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'pv')::BIGINT AS viewers,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'cart')::BIGINT AS carters,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'buy')::BIGINT AS buyers,
+       count(*) FILTER (WHERE behavior = 'buy')::BIGINT AS purchases,
+       CASE WHEN count(DISTINCT user_id) FILTER (WHERE behavior = 'pv') > 0
+            THEN count(DISTINCT user_id) FILTER (WHERE behavior = 'buy')
+                 / count(DISTINCT user_id) FILTER (WHERE behavior = 'pv') END::DOUBLE AS view_to_buy
+FROM ({VALID_ACTIONS_SQL}) v GROUP BY item_id
+"""
+
+
+def category_behavior_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: rows of each exact behavior, all rows and distinct users."""
+    return ops.category_behavior_counts(tables.user_actions(spark, folder))
+
+
+CATEGORY_BEHAVIOR_COUNTS_SQL = f"""
+SELECT category_id,
+       count(*) FILTER (WHERE behavior = 'pv')::BIGINT AS pv_rows,
+       count(*) FILTER (WHERE behavior = 'buy')::BIGINT AS buy_rows,
+       count(*) FILTER (WHERE behavior = 'cart')::BIGINT AS cart_rows,
+       count(*) FILTER (WHERE behavior = 'fav')::BIGINT AS fav_rows,
+       count(*)::BIGINT AS rows, count(DISTINCT user_id)::BIGINT AS users
+FROM ({VALID_ACTIONS_SQL}) v GROUP BY category_id
+"""
+
+
+def hourly_behavior_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and users per UTC hour of day and exact behavior."""
+    return ops.hourly_behavior_profile(tables.user_actions(spark, folder))
+
+
+HOURLY_BEHAVIOR_PROFILE_SQL = f"""
+SELECT hour(make_timestamp(ts * 1000000))::INTEGER AS hour_of_day, behavior,
+       count(*)::BIGINT AS rows, count(DISTINCT user_id)::BIGINT AS users
+FROM ({VALID_ACTIONS_SQL}) v GROUP BY hour_of_day, behavior
+"""
