@@ -41,8 +41,8 @@ def sequence_actions(
 
     - ``seq``: 1-based position in that order;
     - ``gap``: ``ts`` minus the previous row's ``ts`` (NULL for the first row);
-    - ``session_no``: 1-based session number, a new session starting when ``gap > gap_seconds``
-      (only when ``gap_seconds`` is given).
+    - ``session_no``: 1-based session number, a new session starting when ``gap > gap_seconds``,
+      and ``last_session_no``, the key's number of sessions (only when ``gap_seconds`` is given).
 
     Rows with a NULL ``ts`` or key must be filtered out by the caller.
     """
@@ -82,11 +82,17 @@ def sequence_actions(
         cont = F.when(
             F.col("_prev_last").isNotNull() & (F.col("_first") - F.col("_prev_last") <= F.lit(gap_seconds)), 1
         ).otherwise(0)
-        summary = summary.withColumn("_cont", cont).withColumn(
-            "_session_offset",
-            F.coalesce(F.sum("_sessions").over(w_before), F.lit(0)) - F.sum("_cont").over(w_upto),
+        w_all = Window.partitionBy(*keys)
+        summary = (
+            summary.withColumn("_cont", cont)
+            .withColumn(
+                "_session_offset",
+                F.coalesce(F.sum("_sessions").over(w_before), F.lit(0)) - F.sum("_cont").over(w_upto),
+            )
+            # The key's number of sessions: all local sessions minus all continuations.
+            .withColumn("_key_sessions", F.sum("_sessions").over(w_all) - F.sum("_cont").over(w_all))
         )
-        cols.append("_session_offset")
+        cols += ["_session_offset", "_key_sessions"]
     summary = summary.select(*cols)
 
     out = local.join(summary, on=bkeys, how="inner")
@@ -95,8 +101,16 @@ def sequence_actions(
     )
     if gap_seconds is not None:
         out = out.withColumn("session_no", (F.col("_session_offset") + F.col("_local_session")).cast("int"))
+        out = out.withColumn("last_session_no", F.col("_key_sessions").cast("int"))
     return out.drop(
-        "_bucket", "_local_seq", "_local_prev", "_local_session", "_prev_last", "_row_offset", "_session_offset"
+        "_bucket",
+        "_local_seq",
+        "_local_prev",
+        "_local_session",
+        "_prev_last",
+        "_row_offset",
+        "_session_offset",
+        "_key_sessions",
     )
 
 
