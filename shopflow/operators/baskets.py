@@ -78,3 +78,22 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.2) -> DataFrame
     """
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets.select("items"))
     return model.freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").cast("long"))
+
+
+def association_rules(baskets: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """Rules ``antecedent -> consequent`` (one consequent item) among frequent itemsets.
+
+    ``confidence = freq(antecedent + consequent) / freq(antecedent)``, ``lift = confidence /
+    share of baskets holding the consequent`` and ``support = freq(all items) / baskets``; rules
+    below ``min_confidence`` are left out. Mined with Spark ML's FP-Growth.
+    """
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(
+        baskets.select("items")
+    )
+    return model.associationRules.select(
+        F.sort_array("antecedent").alias("antecedent"),
+        F.sort_array("consequent").alias("consequent"),
+        F.col("confidence").cast("double"),
+        F.col("lift").cast("double"),
+        F.col("support").cast("double"),
+    )
