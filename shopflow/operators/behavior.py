@@ -90,13 +90,13 @@ def user_profile(df: DataFrame) -> DataFrame:
 
 def user_timeline(df: DataFrame) -> DataFrame:
     """Every valid row numbered ``seq`` = 1, 2, ... per user in (ts, item, behavior, category) order."""
-    seq = sequence_actions(valid_actions(df), gap_seconds=None)
+    seq = sequence_actions(valid_actions(df))
     return seq.select("user_id", "seq", "ts", "item_id", "category_id", "behavior")
 
 
 def event_gaps(df: DataFrame) -> DataFrame:
     """Seconds since the same user's previous action (NULL for the first)."""
-    seq = sequence_actions(valid_actions(df), gap_seconds=None)
+    seq = sequence_actions(valid_actions(df))
     return seq.select("user_id", "seq", "ts", "gap")
 
 

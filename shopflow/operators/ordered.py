@@ -4,7 +4,8 @@ A plain ``Window.partitionBy(user)`` puts every row of a user into one task, and
 holds crawler accounts with a large share of all rows. These helpers split each key's rows into
 time buckets, run the window per ``(key, bucket)`` and stitch buckets together with a small
 per-bucket summary (one row per key and bucket). The result equals the unbucketed window while
-the largest task holds one key's rows of one bucket only.
+the largest task holds one key's rows of one bucket only. Session numbers need no row-level
+window at all (see ``session_numbers``).
 """
 
 from __future__ import annotations
@@ -34,15 +35,12 @@ def sequence_actions(
     keys: Sequence[str] = ("user_id",),
     ts: str = "ts",
     ties: Sequence[str] = ("item_id", "behavior", "category_id"),
-    gap_seconds: int | None = 1200,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Order each key's rows by ``ts`` then ``ties`` and add, per row:
 
     - ``seq``: 1-based position in that order;
-    - ``gap``: ``ts`` minus the previous row's ``ts`` (NULL for the first row);
-    - ``session_no``: 1-based session number, a new session starting when ``gap > gap_seconds``,
-      and ``last_session_no``, the key's number of sessions (only when ``gap_seconds`` is given).
+    - ``gap``: ``ts`` minus the previous row's ``ts`` (NULL for the first row).
 
     Rows with a NULL ``ts`` or key must be filtered out by the caller.
     """
@@ -50,68 +48,52 @@ def sequence_actions(
     order = _ordered([ts, *ties])
     bkeys = [*keys, "_bucket"]
     w_local = Window.partitionBy(*bkeys).orderBy(*order)
-    w_run = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    local = (
-        df.withColumn("_bucket", time_bucket(ts, bucket_seconds))
-        .withColumn("_local_seq", F.row_number().over(w_local))
-        .withColumn("_local_prev", F.lag(ts).over(w_local))
+    bucketed = df.withColumn("_bucket", time_bucket(ts, bucket_seconds))
+    local = bucketed.withColumn("_local_seq", F.row_number().over(w_local)).withColumn(
+        "_local_prev", F.lag(ts).over(w_local)
     )
-    if gap_seconds is not None:
-        starts = F.when(
-            F.col("_local_prev").isNull() | (F.col(ts) - F.col("_local_prev") > F.lit(gap_seconds)), 1
-        ).otherwise(0)
-        local = local.withColumn("_local_session", F.sum(starts).over(w_run))
-
-    # One row per (key, bucket): row count, first/last time and local session count.
-    aggs = [F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_first"), F.max(ts).alias("_last")]
-    if gap_seconds is not None:
-        aggs.append(F.max("_local_session").alias("_sessions"))
-    summary = local.groupBy(*bkeys).agg(*aggs)
-
+    # One row per (key, bucket), from a hash aggregate over the rows (no second sort).
+    summary = bucketed.groupBy(*bkeys).agg(F.count(F.lit(1)).alias("_n"), F.max(ts).alias("_last"))
     w_b = Window.partitionBy(*keys).orderBy("_bucket")
-    w_before = w_b.rowsBetween(Window.unboundedPreceding, -1)
-    w_upto = w_b.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summary = summary.withColumn("_prev_last", F.lag("_last").over(w_b)).withColumn(
-        "_row_offset", F.coalesce(F.sum("_n").over(w_before), F.lit(0))
+    summary = summary.select(
+        *bkeys,
+        F.lag("_last").over(w_b).alias("_prev_last"),
+        F.coalesce(F.sum("_n").over(w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_row_offset"),
     )
-    cols = [*bkeys, "_prev_last", "_row_offset"]
-    if gap_seconds is not None:
-        # The first session of a bucket continues the previous bucket's last one when the gap
-        # between them is small enough.
-        cont = F.when(
-            F.col("_prev_last").isNotNull() & (F.col("_first") - F.col("_prev_last") <= F.lit(gap_seconds)), 1
-        ).otherwise(0)
-        w_all = Window.partitionBy(*keys)
-        summary = (
-            summary.withColumn("_cont", cont)
-            .withColumn(
-                "_session_offset",
-                F.coalesce(F.sum("_sessions").over(w_before), F.lit(0)) - F.sum("_cont").over(w_upto),
-            )
-            # The key's number of sessions: all local sessions minus all continuations.
-            .withColumn("_key_sessions", F.sum("_sessions").over(w_all) - F.sum("_cont").over(w_all))
-        )
-        cols += ["_session_offset", "_key_sessions"]
-    summary = summary.select(*cols)
-
     out = local.join(summary, on=bkeys, how="inner")
     out = out.withColumn("seq", (F.col("_row_offset") + F.col("_local_seq")).cast("long")).withColumn(
         "gap", (F.col(ts) - F.coalesce(F.col("_local_prev"), F.col("_prev_last"))).cast("long")
     )
-    if gap_seconds is not None:
-        out = out.withColumn("session_no", (F.col("_session_offset") + F.col("_local_session")).cast("int"))
-        out = out.withColumn("last_session_no", F.col("_key_sessions").cast("int"))
-    return out.drop(
-        "_bucket",
-        "_local_seq",
-        "_local_prev",
-        "_local_session",
-        "_prev_last",
-        "_row_offset",
-        "_session_offset",
-        "_key_sessions",
+    return out.drop("_bucket", "_local_seq", "_local_prev", "_prev_last", "_row_offset")
+
+
+def session_numbers(
+    df: DataFrame, keys: Sequence[str] = ("user_id",), ts: str = "ts", gap_seconds: int = 1200
+) -> DataFrame:
+    """Add ``session_no`` (1-based, a new session after a gap over ``gap_seconds``) and
+    ``last_session_no`` (the key's number of sessions) to every row, without sorting the rows.
+
+    Rows are bucketed by ``gap_seconds`` of time. Two rows of one bucket are less than
+    ``gap_seconds`` apart, so a session can only start at a bucket's first row: when the gap from
+    the previous non-empty bucket's last second exceeds ``gap_seconds``. Session numbers are then
+    a running count over each key's buckets, computed on one summary row per (key, bucket) and
+    joined back to the rows; the largest group is one key's ``gap_seconds`` of rows.
+    """
+    keys = list(keys)
+    bkeys = [*keys, "_bucket"]
+    bucketed = df.withColumn("_bucket", time_bucket(ts, gap_seconds))
+    summary = bucketed.groupBy(*bkeys).agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
+    w_b = Window.partitionBy(*keys).orderBy("_bucket")
+    prev_last = F.lag("_last").over(w_b)
+    starts = summary.withColumn(
+        "_start", F.when(prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap_seconds)), 1).otherwise(0)
+    )
+    numbered = starts.select(
+        *bkeys,
+        F.sum("_start").over(w_b.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int").alias("session_no"),
+        F.sum("_start").over(Window.partitionBy(*keys)).cast("int").alias("last_session_no"),
     )
+    return bucketed.join(numbered, on=bkeys, how="inner").drop("_bucket")
 
 
 def running_total(

@@ -50,12 +50,28 @@ def test_session_gap_boundaries(spark):
     assert dropped == {1}
 
 
-def test_sessions_do_not_depend_on_bucket_width(spark, sf001):
+def test_sessions_match_a_plain_window(spark, sf001):
+    from pyspark.sql import Window
+
+    from shopflow.sources import tables
+
+    log = behavior.valid_actions(tables.user_actions(spark, sf001))
+    w = Window.partitionBy("user_id").orderBy("ts", "item_id", "behavior", "category_id")
+    gap = F.col("ts") - F.lag("ts").over(w)
+    start = F.when(gap.isNull() | (gap > 1200), 1).otherwise(0)
+    plain = log.withColumn("s", start).withColumn("session_no", F.sum("s").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    a = plain.select("user_id", "ts", F.col("session_no").cast("int"))
+    b = sessions.sessionize(log).select("user_id", "ts", "session_no")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_timeline_does_not_depend_on_bucket_width(spark, sf001):
+    from shopflow.operators.ordered import sequence_actions
     from shopflow.sources import tables
 
-    log = tables.user_actions(spark, sf001)
-    a = sessions.sessionize(log, bucket_seconds=3600).groupBy("user_id", "session_no").count()
-    b = sessions.sessionize(log, bucket_seconds=10**9).groupBy("user_id", "session_no").count()
+    log = behavior.valid_actions(tables.user_actions(spark, sf001))
+    a = sequence_actions(log, bucket_seconds=600).select("user_id", "seq", "ts", "gap")
+    b = sequence_actions(log, bucket_seconds=10**9).select("user_id", "seq", "ts", "gap")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
