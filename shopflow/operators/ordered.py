@@ -116,6 +116,8 @@ def running_total(
         Window.unboundedPreceding, Window.currentRow
     )
     local = df.withColumn("_local_run", F.sum(value).over(w_local))
+    # Bucket totals from the window's output: the input here is usually a derived table, and
+    # reusing the window's shuffle is cheaper than computing that input a second time.
     totals = local.groupBy(*bkeys).agg(F.sum(value).alias("_bucket_total"))
     w_b = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*bkeys, F.coalesce(F.sum("_bucket_total").over(w_b), F.lit(0)).alias("_offset"))
