@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import behavior as ops
 from shopflow.sources import tables
-from shopflow.sources.storage import materialize, new_run_dir, write_table
+from shopflow.sources.storage import materialize, new_run_dir, output_dir, write_table
 
 # Valid rows of the log, shared by the DuckDB check queries below.
 VALID_ACTIONS_SQL = "SELECT * FROM user_actions WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL"
@@ -179,10 +179,10 @@ ITEM_BATCH_REVISIT_SCORE_SQL = _score_sql(
 def revisit_score_report(spark: SparkSession, folder: str) -> DataFrame:
     """Log summary, user profiles and the purchase-weighted revisit score of every item.
 
-    Writes ``summary``, ``user_profile``, ``item_counts`` and ``item_scores`` tables below a new
-    run folder and returns the item scores as written.
+    Writes ``summary``, ``user_profile``, ``item_counts`` and ``item_scores`` tables into the
+    job's stable output folder for this log (a rerun replaces them) and returns the item scores.
     """
-    run = new_run_dir(spark, "revisit_score_report")
+    run = output_dir(spark, "revisit_score_report", [tables.table_path(folder, "user_actions")])
     log = tables.user_actions(spark, folder)
     write_table(ops.table_summary(log).select("valid_rows", "users", "items"), f"{run}/summary")
     write_table(ops.user_profile(log), f"{run}/user_profile")

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.sources import behavior_csv, tables
-from shopflow.sources.storage import new_run_dir
+from shopflow.sources.storage import output_dir
 
 
 def behavior_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse raw CSV export lines; write accepted rows and quarantined lines; return accepted rows."""
-    run = new_run_dir(spark, "behavior_csv_ingest")
+    """Parse raw CSV export lines; write accepted rows and quarantined lines; return accepted rows.
+
+    Both tables live in the job's stable output folder for these lines, so a rerun replaces them.
+    """
+    run = output_dir(spark, "behavior_csv_ingest", [tables.table_path(folder, "action_csv_lines")])
     behavior_csv.ingest(tables.action_csv_lines(spark, folder), f"{run}/actions", f"{run}/rejects")
     return spark.read.parquet(f"{run}/actions")
 

@@ -16,6 +16,7 @@ from shopflow.sources.storage import (
     input_fingerprint,
     materialize,
     new_run_dir,
+    output_dir,
     path_exists,
     shared_dir,
     write_table,
@@ -402,7 +403,9 @@ def page_scoring(spark: SparkSession, folder: str) -> DataFrame:
     home = _selection_home(spark, folder, "forest", rerun=False)
     model = ForestEnsemble.load(spark, f"{home}/forest/model")
     dictionary = StringIndexerModel.load(f"{home}/forest/dictionary")
-    run = new_run_dir(spark, "page_scoring")
+    run = output_dir(
+        spark, "page_scoring", [tables.table_path(folder, "page_test_tsv"), tables.table_path(folder, "page_train_tsv")]
+    )
     lines = tables.page_test_lines(spark, folder)
     parsed = page_tsv.parse_lines(lines, labeled=False)
     write_table(page_tsv.rejects(parsed), f"{run}/rejects")

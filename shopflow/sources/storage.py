@@ -67,3 +67,12 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         size = fs.getContentSummary(qualified).getLength()
         parts.append(f"{qualified.toString()}|{size}|{status.getModificationTime()}")
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+
+
+def output_dir(spark: SparkSession, job: str, inputs: list[str]) -> str:
+    """The stable output folder of ``job`` over ``inputs`` below the shared folder.
+
+    Reruns over unchanged inputs land in the same folder and replace (or merge into) what an
+    earlier run left there, so outputs are never duplicated; changed inputs get a new folder.
+    """
+    return f"{shared_dir(spark)}/shopflow/{job}/{input_fingerprint(spark, inputs)}"

@@ -159,3 +159,24 @@ def test_top_k_ranks(spark, sf001):
     samples = tables.int_samples(spark, sf001)
     assert samples.where(F.col("value") < bottom[-1]["value"]).count() <= len(bottom)
     assert samples.where(F.col("value") > top[-1]["value"]).count() <= len(top)
+
+
+def test_reruns_replace_outputs(spark, sf001):
+    first = ingest.behavior_csv_ingest(spark, sf001).count()
+    assert ingest.behavior_csv_ingest(spark, sf001).count() == first
+    exported = sessions.session_feature_export(spark, sf001).count()
+    assert sessions.session_feature_export(spark, sf001).count() == exported
+    scores = behavior.revisit_score_report(spark, sf001).count()
+    assert behavior.revisit_score_report(spark, sf001).count() == scores
+
+
+def test_similarity_store_job_rerun_keeps_its_version(spark, sf001):
+    from shopflow.sources.storage import output_dir
+
+    a = recommend.item_similarity_store(spark, sf001)
+    n = a.count()
+    store = output_dir(spark, "item_similarity_store", [tables.table_path(sf001, "user_actions")]) + "/similarity"
+    before = versioned.committed_versions(spark, store)
+    b = recommend.item_similarity_store(spark, sf001)
+    assert versioned.committed_versions(spark, store) == before
+    assert b.count() == n
