@@ -38,11 +38,6 @@ def behavior_is(value: str, behavior="behavior") -> Column:
     return F.coalesce(_c(behavior) == F.lit(value), F.lit(False))
 
 
-def floor_div(x: Column, d: int) -> Column:
-    """Integer division rounding toward negative infinity."""
-    return (x - F.pmod(x, F.lit(d))).cast("long") / F.lit(d)
-
-
 def utc_day_number(ts="ts") -> Column:
     t = _c(ts)
     return ((t - F.pmod(t, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)).cast("long")

@@ -318,7 +318,7 @@ def _quarantine(spark: SparkSession, folder: str, path: str) -> None:
     write_table(page_tsv.rejects(page_tsv.parse_lines(lines, labeled=True)), path)
 
 
-def _test_report(prepared: selection.Prepared, pred_test: DataFrame) -> tuple[float | None, float | None]:
+def _test_report(pred_test: DataFrame) -> tuple[float | None, float | None]:
     row = evaluation.hard_and_soft_auc(pred_test.withColumn("_g", F.lit(0)), ["_g"]).first()
     return (row["auc_hard"], row["auc_score"]) if row else (None, None)
 
@@ -334,7 +334,7 @@ def run_forest_selection(spark: SparkSession, folder: str, home: str) -> None:
         rows, best = selection.run_forest_grid(prepared, selection.FOREST_GRID)
         board = selection.leaderboard(spark, rows, selection.FOREST_PARAMS, best.candidate)
         write_table(board, f"{home}/forest/leaderboard")
-        test_hard, test_soft = _test_report(prepared, best.model.transform(prepared.part("test")))
+        test_hard, test_soft = _test_report(best.model.transform(prepared.part("test")))
         val_soft = next(r[-2] for r in rows if r[0] == best.candidate)
         report = spark.createDataFrame([("forest", best.candidate, val_soft, test_hard, test_soft)], REPORT_SCHEMA)
         write_table(report, f"{home}/forest/test_report")
@@ -353,7 +353,7 @@ def run_logistic_selection(spark: SparkSession, folder: str, home: str) -> None:
         board = selection.leaderboard(spark, rows, selection.LOGISTIC_PARAMS, best.candidate)
         write_table(board, f"{home}/logistic/leaderboard")
         pred = sgd.score(prepared.part("test"), best.model)
-        test_hard, test_soft = _test_report(prepared, pred)
+        test_hard, test_soft = _test_report(pred)
         val_soft = next(r[-2] for r in rows if r[0] == best.candidate)
         report = spark.createDataFrame([("logistic", best.candidate, val_soft, test_hard, test_soft)], REPORT_SCHEMA)
         write_table(report, f"{home}/logistic/test_report")
