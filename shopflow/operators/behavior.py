@@ -298,3 +298,18 @@ def hourly_behavior_profile(df: DataFrame) -> DataFrame:
     return v.groupBy(utc_hour("ts").alias("hour_of_day"), "behavior").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users")
     )
+
+
+def distinct_keys(df: DataFrame) -> DataFrame:
+    """``(kind, key)``: every distinct user, item and category id of the valid rows.
+
+    One scan emits each row's three keys and one distinct aggregate removes repeats, with
+    map-side de-duplication before the shuffle.
+    """
+    v = valid_actions(df)
+    keys = F.array(
+        F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("key")),
+        F.struct(F.lit("item").alias("kind"), F.col("item_id").alias("key")),
+        F.struct(F.lit("category").alias("kind"), F.col("category_id").alias("key")),
+    )
+    return v.select(F.inline(keys)).where(F.col("key").isNotNull()).distinct()

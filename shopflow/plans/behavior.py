@@ -276,3 +276,15 @@ SELECT hour(make_timestamp(ts * 1000000))::INTEGER AS hour_of_day, behavior,
        count(*)::BIGINT AS rows, count(DISTINCT user_id)::BIGINT AS users
 FROM ({VALID_ACTIONS_SQL}) v GROUP BY hour_of_day, behavior
 """
+
+
+def distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct user, item and category id of the valid log rows."""
+    return ops.distinct_keys(tables.user_actions(spark, folder))
+
+
+DISTINCT_KEYS_SQL = f"""
+SELECT DISTINCT 'user' AS kind, user_id AS key FROM ({VALID_ACTIONS_SQL}) v
+UNION ALL SELECT DISTINCT 'item', item_id FROM ({VALID_ACTIONS_SQL}) v
+UNION ALL SELECT DISTINCT 'category', category_id FROM ({VALID_ACTIONS_SQL}) v WHERE category_id IS NOT NULL
+"""
