@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared folder for checkpoints and written tables."""
+    """Return the cluster's shared folder for checkpoints and written tables.
+
+    The configured ``spark.checkpoint.dir`` comes first: it is the same for every application,
+    so outputs keyed below it stay put across runs. Without it, the folder given to
+    ``SparkContext.setCheckpointDir`` (which Spark extends with a per-application id) is used.
+    """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir()
+    folder = sc.getConf().get("spark.checkpoint.dir", None)
     if not folder:
-        folder = sc.getConf().get("spark.checkpoint.dir", None)
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or call SparkContext.setCheckpointDir) "
