@@ -109,9 +109,11 @@ def purchase_revisits(df: DataFrame, horizon_seconds: int = REVISIT_HORIZON_SECO
     """One row per purchase row: later rows of the same user and item within the horizon.
 
     ``revisits = C(t + horizon) - C(t)`` where ``C(x)`` counts the pair's rows with ``ts <= x``.
-    Both counts come from one running sum over the pair's rows merged with probe points at
-    ``t + horizon``. The running sum is bucketed by day, so a hot (user, item) pair spreads over
-    many tasks and the cost stays linear in its rows.
+    Both counts come from one running sum over the pair's rows merged with two probe points per
+    purchase second, at ``t`` and at ``t + horizon`` (probes sort after the rows of their
+    second); one small aggregate per purchase second then subtracts them. The running sum is
+    bucketed by day, so a hot (user, item) pair spreads over many tasks and the cost stays
+    linear in its rows.
     """
     v = valid_actions(df).select("user_id", "item_id", "ts", behavior_is("buy").cast("int").alias("is_buy"))
     # Only pairs with a purchase matter.
@@ -121,30 +123,33 @@ def purchase_revisits(df: DataFrame, horizon_seconds: int = REVISIT_HORIZON_SECO
         F.count(F.lit(1)).alias("w"), F.sum("is_buy").alias("buys")
     )
     events = per_second.select(
-        "user_id", "item_id", F.col("ts").alias("pos"), F.lit(0).alias("kind"), "w", "buys", F.col("ts").alias("t")
+        "user_id", "item_id", F.col("ts").alias("pos"), F.lit(0).alias("kind"), "w",
+        F.lit(None).cast("long").alias("t"), F.lit(None).cast("long").alias("buys"), F.lit(0).alias("hi"),
     )
-    probes = per_second.where(F.col("buys") > 0).select(
-        "user_id",
-        "item_id",
-        (F.col("ts") + F.lit(horizon_seconds)).alias("pos"),
-        F.lit(1).alias("kind"),
-        F.lit(0).cast("long").alias("w"),
-        "buys",
-        F.col("ts").alias("t"),
-    )
-    points = events.unionByName(probes).withColumn("_day", time_bucket("pos", 86400))
+    bought = per_second.where(F.col("buys") > 0)
+    probes = [
+        bought.select(
+            "user_id", "item_id", (F.col("ts") + F.lit(offset)).alias("pos"), F.lit(1).alias("kind"),
+            F.lit(0).cast("long").alias("w"), F.col("ts").alias("t"), "buys", F.lit(hi).alias("hi"),
+        )
+        for offset, hi in ((0, 0), (horizon_seconds, 1))
+    ]
+    points = events.unionByName(probes[0]).unionByName(probes[1]).withColumn("_day", time_bucket("pos", 86400))
     run = running_total(points, ["user_id", "item_id"], ["pos", "kind"], "w", "_day", out="c")
-    at_purchase = run.where((F.col("kind") == 0) & (F.col("buys") > 0)).select(
-        "user_id", "item_id", "t", "buys", F.col("c").alias("c_t")
+    counted = (
+        run.where(F.col("kind") == 1)
+        .groupBy("user_id", "item_id", "t")
+        .agg(
+            (F.max(F.when(F.col("hi") == 1, F.col("c"))) - F.max(F.when(F.col("hi") == 0, F.col("c")))).alias("revisits"),
+            F.max("buys").alias("buys"),
+        )
     )
-    at_horizon = run.where(F.col("kind") == 1).select("user_id", "item_id", "t", F.col("c").alias("c_h"))
-    counted = at_purchase.join(at_horizon, ["user_id", "item_id", "t"], "inner")
     # One output row per purchase row: repeat each second's result once per purchase in it.
     return counted.select(
         "user_id",
         "item_id",
         F.col("t").alias("ts"),
-        (F.col("c_h") - F.col("c_t")).cast("long").alias("revisits"),
+        F.col("revisits").cast("long").alias("revisits"),
         F.explode(F.array_repeat(F.lit(0), F.col("buys").cast("int"))).alias("_copy"),
     ).drop("_copy")
 
