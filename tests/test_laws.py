@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+from compare import scale_dir
 from pyspark.sql import functions as F
 
 from shopflow.operators import behavior as bops
@@ -45,12 +47,14 @@ def test_page_split_bounds(spark, sf001):
         assert _within(counts.get(name, 0), n, w)
 
 
-def test_approximate_counts_are_within_bounds(spark, sf001):
-    approx = behavior.approx_table_summary(spark, sf001).first()
-    exact = behavior.table_summary(spark, sf001).first()
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_approximate_counts_are_within_bounds(spark, scale):
+    folder = scale_dir(scale)
+    approx = behavior.approx_table_summary(spark, folder).first()
+    exact = behavior.table_summary(spark, folder).first()
     for a, e in ((approx["users_approx"], exact["users"]), (approx["items_approx"], exact["items"])):
         assert a == e if e < 100 else abs(a - e) <= 0.05 * e
-    reach = recommend_reach(spark, sf001)
+    reach = recommend_reach(spark, folder)
     for r in reach:
         e, a = r["users"], r["users_approx"]
         assert a >= 1 and (a == e if e < 100 else abs(a - e) <= 0.05 * e)
