@@ -184,3 +184,18 @@ def test_similarity_store_job_rerun_keeps_its_version(spark, sf001):
     b = recommend.item_similarity_store(spark, sf001)
     assert versioned.committed_versions(spark, store) == before
     assert b.count() == n
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from compare import assert_same, duckdb_for
+
+    con = duckdb_for(sf001)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(sessions.session_features(spark, sf001), con, sessions.SESSION_FEATURES_SQL)
+        assert_same(behavior.behavior_quality_report(spark, sf001), con, behavior.BEHAVIOR_QUALITY_REPORT_SQL)
+        assert_same(
+            streams.streaming_daily_behavior_counts(spark, sf001), con, streams.STREAMING_DAILY_BEHAVIOR_COUNTS_SQL
+        )
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
