@@ -162,19 +162,31 @@ def _predictor(sample: tuple[tuple[str, bytes], ...]):
 
 
 def predict_languages(docs: DataFrame, sample: dict[str, bytes], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(<id>, text_hash, lang_pred, score)`` for every row of ``docs``; only the text decides.
+    """``(<id>, lang_pred, score)`` for every row of ``docs``; only the text decides.
 
     ``score`` is how far ahead the best language is: 0 if the next one fits as well, near 1 if it needs
     many times the phrases. Equal fits go to the first name in the alphabet. A text that is null or
     has no letter gets ``und`` and 0, and so does every text if nothing was learned.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     learned = tuple(sorted(sample.items()))
-    found = source.mapInArrow(_predictor(learned), f"id {kind}, text_hash long, lang_pred string, score double")
+    found = source.mapInArrow(_predictor(learned), f"id {kind}, lang_pred string, score double")
     return found.withColumnRenamed("id", id_col)
 
 
+def drop_unknown_language(docs: DataFrame, sample: dict[str, bytes], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is in a learned language, with all their columns.
+
+    Texts that are null or have no letter go. So does every row if nothing was learned.
+    """
+    carried = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)], F.col(text_col).alias("text"))
+    fields = ", ".join(f"c{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(docs.columns))
+    predicted = carried.mapInArrow(_predictor(tuple(sorted(sample.items()))), f"{fields}, lang_pred string, score double")
+    kept = predicted.filter(F.col("lang_pred") != UNKNOWN)
+    return kept.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)])
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from the three folds that are not held out."""
     docs = read_documents(spark, folder)

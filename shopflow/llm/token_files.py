@@ -107,7 +107,7 @@ def _writer(folder: str, tokenizer: str, end_id: int) -> Callable:
                 continue
             if stream is None:
                 name, storage, path = new_file(folder, ".tokens")
-                stream = storage.open_output_stream(path)
+                stream = storage.open_output_stream(path, compression=None)
                 first = (batch.column("id")[0].as_py(), batch.column("tie")[0].as_py())
             nulls += batch.column("id").null_count
             keys.append(batch.column("id").fill_null(0).to_numpy(zero_copy_only=False).astype("<i8"))
