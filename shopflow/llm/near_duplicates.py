@@ -32,10 +32,10 @@ THRESHOLD = 85  # percent of the union that two sets must share
 VALUES = 48  # MinHash values in a signature, 16 bits each
 DISTANCE = 17  # differing values allowed between signatures
 CHUNKS = np.array_split(np.arange(VALUES), 9)  # 17 // 9 = 1 differing value allowed in a chunk
-# A second, finer estimate for pairs that share a chunk: one bit of each of 512 more MinHash values.
-# Sets 85 % alike differ in 38 bits on average; 66 is more than four standard deviations above.
-SKETCH_BITS = 512
-SKETCH_DISTANCE = 66
+# A second, finer estimate for pairs that share a chunk: one bit of each of 1,024 more MinHash values.
+# Sets 85 % alike differ in 77 bits on average; 115 is more than four standard deviations above.
+SKETCH_BITS = 1024
+SKETCH_DISTANCE = 115
 BLOCK_ROWS = 4096  # rows of one index key compared in one task at a time
 
 _FACTORS = (constants(3, VALUES + SKETCH_BITS) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -43,7 +43,7 @@ _CHUNK_OF = np.concatenate([np.full(len(c), i) for i, c in enumerate(CHUNKS)])
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """MinHash values of a non-empty set: 48 of 16 bits, then 512 single bits."""
+    """MinHash values of a non-empty set: 48 of 16 bits, then 1,024 single bits."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(len(_FACTORS), 0xFFFFFFFF, np.uint32)
     for k in range(0, len(low), 2048):
