@@ -56,7 +56,7 @@ def baskets_as_written(df: DataFrame, width_seconds: int = AS_WRITTEN_WIDTH_SECO
     t0, t1 = time_span(df)
     nv = valid_actions(df).where(is_non_view())
     if t0 is None:
-        return nv.select("user_id", F.lit(0).cast("long").alias("window_no"), F.array().alias("items")).limit(0)
+        return nv.select("user_id", F.lit(0).cast("long").alias("window_no"), F.array().cast("array<bigint>").alias("items")).limit(0)
     full_windows = (t1 - t0) // width_seconds
     offset = F.col("ts") - F.lit(t0)
     w = (offset / F.lit(width_seconds)).cast("long")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark import StorageLevel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.ml import evaluation, selection, sgd, trees
-from shopflow.ml.ensembles import ForestEnsemble
 from shopflow.ml import features as feat
 from shopflow.sources import page_tsv, tables
 from shopflow.sources.storage import (
@@ -290,7 +290,10 @@ def logistic_sgd_minibatch(spark: SparkSession, folder: str) -> DataFrame:
 def logistic_lbfgs(spark: SparkSession, folder: str) -> DataFrame:
     """Maximum-likelihood logistic weights (no intercept, no penalty) on scaled page features."""
     vec = feat.to_vector(_scaled_all(spark, folder))
-    model = trees.unpenalized_logistic().fit(vec)
+    estimator = trees.unpenalized_logistic()
+    model = estimator.fit(vec)
+    if model.summary.totalIterations >= estimator.getMaxIter():
+        raise RuntimeError(f"the fit has not converged after {estimator.getMaxIter()} iterations")
     return _weights_frame(spark, np.asarray(model.coefficients.toArray()))
 
 
@@ -326,20 +329,27 @@ def _test_report(pred_test: DataFrame) -> tuple[float | None, float | None]:
 REPORT_SCHEMA = "family string, best_candidate int, validation_auc_score double, test_auc_hard double, test_auc_score double"
 
 
-def run_forest_selection(spark: SparkSession, folder: str, home: str) -> None:
-    """Grid-search forests and save leaderboard, test report, best model and dictionary under ``home``."""
+# Forests fitted at the same time. Besides these, the driver keeps only the best one so far.
+FORESTS_AT_ONCE = 8
+
+
+def run_forest_selection(spark: SparkSession, folder: str, home: str, grid=selection.FOREST_GRID) -> None:
+    """Grid-search forests and save best model, dictionary, leaderboard and test report under ``home``.
+
+    The report is written last: it marks the selection as finished.
+    """
     _quarantine(spark, folder, f"{home}/forest/rejects")
     prepared = selection.prepare(labeled_records(spark, folder), scaled=False)
     try:
-        rows, best = selection.run_forest_grid(prepared, selection.FOREST_GRID)
+        rows, best = selection.run_grid(prepared, selection.make_forest, grid, parallelism=FORESTS_AT_ONCE)
+        best.model.write().overwrite().save(f"{home}/forest/model")
+        prepared.dictionary.write().overwrite().save(f"{home}/forest/dictionary")
         board = selection.leaderboard(spark, rows, selection.FOREST_PARAMS, best.candidate)
         write_table(board, f"{home}/forest/leaderboard")
-        test_hard, test_soft = _test_report(best.model.transform(prepared.part("test")))
+        test_hard, test_soft = _test_report(trees.predict(best.model, prepared.part("test")))
         val_soft = next(r[-2] for r in rows if r[0] == best.candidate)
         report = spark.createDataFrame([("forest", best.candidate, val_soft, test_hard, test_soft)], REPORT_SCHEMA)
         write_table(report, f"{home}/forest/test_report")
-        best.model.save(spark, f"{home}/forest/model")
-        prepared.dictionary.write().overwrite().save(f"{home}/forest/dictionary")
     finally:
         prepared.release()
 
@@ -375,10 +385,7 @@ def _selection_home(spark: SparkSession, folder: str, family: str, rerun: bool)
 
 
 def forest_model_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """128 random forests ranked on validation AUC; the best is saved with its dictionary.
-
-    Candidates that differ only in their number of trees share trees (see ``ml.ensembles``).
-    """
+    """128 random forests, each fitted on its own, ranked on validation AUC; the best is saved."""
     home = _selection_home(spark, folder, "forest", rerun=True)
     return spark.read.parquet(f"{home}/forest/leaderboard")
 
@@ -401,7 +408,7 @@ def model_test_report(spark: SparkSession, folder: str) -> DataFrame:
 def page_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score unlabeled pages with the saved best forest and name the predicted classes."""
     home = _selection_home(spark, folder, "forest", rerun=False)
-    model = ForestEnsemble.load(spark, f"{home}/forest/model")
+    model = RandomForestClassificationModel.load(f"{home}/forest/model")
     dictionary = StringIndexerModel.load(f"{home}/forest/dictionary")
     run = output_dir(
         spark, "page_scoring", [tables.table_path(folder, "page_test_tsv"), tables.table_path(folder, "page_train_tsv")]
@@ -411,7 +418,7 @@ def page_scoring(spark: SparkSession, folder: str) -> DataFrame:
     write_table(page_tsv.rejects(parsed), f"{run}/rejects")
     records = page_tsv.records(parsed, labeled=False)
     vec = selection.featurize(records, dictionary, keep=("line_id", "url", "page_id"))
-    pred = model.transform(vec)
+    pred = trees.predict(model, vec)
     # The class dictionary has one row per class, so broadcasting it is bounded.
     classes = F.broadcast(tables.page_classes(spark, folder))
     out = pred.join(classes, pred["prediction"] == classes["label"], "left").select(

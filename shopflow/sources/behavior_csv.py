@@ -11,13 +11,12 @@ exactly as written.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.sources.storage import write_table
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 FIELD_COUNT = 5
 # Field positions (0-based) of the integer columns and the behavior text.
 INTEGER_FIELDS = {"user_id": 0, "item_id": 1, "category_id": 2, "ts": 4}
@@ -70,12 +69,9 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def ingest(lines: DataFrame, accepted_path: str, rejected_path: str) -> None:
     """Write accepted rows as a typed table and rejected lines to a quarantine table.
 
-    Lines are parsed once (kept in memory or on local disk for the two writes). Both writes
+    Lines are read and parsed for each of the two writes, which is cheaper than keeping them. Both
     overwrite, so a rerun replaces the outputs instead of appending.
     """
-    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(accepted_actions(parsed), accepted_path)
-        write_table(rejected_lines(parsed), rejected_path)
-    finally:
-        parsed.unpersist()
+    parsed = parse_lines(lines)
+    write_table(accepted_actions(parsed), accepted_path)
+    write_table(rejected_lines(parsed), rejected_path)

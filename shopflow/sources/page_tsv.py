@@ -22,7 +22,7 @@ FIRST_NUMERIC = 4
 NUMERIC_COUNT = 22
 LABEL_FIELD = 26
 # A decimal number with optional sign, fraction and exponent; spaces around are allowed.
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_TEXT = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 MISSING = "?"
 
 
@@ -33,7 +33,9 @@ def clean_line(line: Column) -> Column:
 
 def _with_headers(lines: DataFrame) -> DataFrame:
     cleaned = lines.withColumn("_clean", clean_line(F.col("line")))
-    headers = cleaned.groupBy("file_name").agg(F.min_by("_clean", "line_no").alias("_header"))
+    # The first line number comes from a hash aggregate of numbers; only those lines' texts move on.
+    first = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    headers = cleaned.join(first, ["file_name", "line_no"]).groupBy("file_name").agg(F.min("_clean").alias("_header"))
     return cleaned.join(headers, "file_name")
 
 

@@ -7,6 +7,7 @@ A machine-local temporary folder is never used.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +60,6 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     Saved models and reports are stored under this digest, so they are reused only while their
     inputs are unchanged.
     """
-    import hashlib
-
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
@@ -77,7 +76,8 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 def output_dir(spark: SparkSession, job: str, inputs: list[str]) -> str:
     """The stable output folder of ``job`` over ``inputs`` below the shared folder.
 
-    Reruns over unchanged inputs land in the same folder and replace (or merge into) what an
-    earlier run left there, so outputs are never duplicated; changed inputs get a new folder.
+    It depends on where the inputs lie, not on what they hold: every rerun replaces (or merges into)
+    what an earlier one left there, also after the inputs have changed.
     """
-    return f"{shared_dir(spark)}/shopflow/{job}/{input_fingerprint(spark, inputs)}"
+    places = "\n".join(p.rstrip("/") for p in inputs)
+    return f"{shared_dir(spark)}/shopflow/{job}/{hashlib.sha1(places.encode()).hexdigest()[:16]}"

@@ -202,11 +202,6 @@ def run_to_sink(stream: DataFrame, paths: StreamPaths, mode: str = "append") ->
     query.awaitTermination()
 
 
-def read_sink(spark: SparkSession, paths: StreamPaths, schema: T.StructType) -> DataFrame:
-    """Rows committed by the file sink (its commit log hides files of unfinished batches)."""
-    return spark.read.schema(schema).parquet(paths.sink)
-
-
 # ---------------------------------------------------------------- running per-user profile
 
 
