@@ -193,10 +193,11 @@ def _row_key(id_col: str, text_col: str):
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(<id>, row_key, n_shingles, component_id, kept)`` for every row of ``docs``.
+    """``(<id>, row_key, n_shingles, group_key, component_id, kept)`` for every row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links of near-equal documents and ``kept``
-    marks the rows that carry it. ``row_key`` hashes the row's id and text.
+    marks the rows that carry it. ``row_key`` hashes the row's id and text; ``group_key`` names the group
+    even where ids repeat, and is null for an empty set.
 
     A null or blank text has an empty set, links with nothing and keeps its own id. Rows repeated
     with the same id share their group. A null id never becomes a group's id unless no member has
@@ -264,13 +265,14 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
 
     grouped = classes.join(final, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("node", "component_id", F.lit(True).alias("linked"))
+    named = grouped.join(smallest, "component").select("node", "component_id", F.col("component").alias("group_key"))
     result = sketches.select("id", "row_key", "n_shingles", "node").join(named, "node", "left")
-    component = F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("id"))
+    component = F.when(F.col("group_key").isNotNull(), F.col("component_id")).otherwise(F.col("id"))
     return result.select(
         F.col("id").alias(id_col),
         "row_key",
         "n_shingles",
+        "group_key",
         component.alias("component_id"),
         component.eqNullSafe(F.col("id")).alias("kept"),
     )
@@ -279,14 +281,12 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without near duplicates: one row of each group stays, with all its columns.
 
-    Rows without any word, and groups without any id, are kept as they are, but for exact repeats of
-    a row's id and text.
+    Rows without any word are kept as they are, but for exact repeats of a row's id and text.
     """
     groups = near_duplicate_groups(spark, docs, id_col, text_col)
     kept = groups.filter("kept")
-    grouped = (F.col("n_shingles") > 0) & F.col("component_id").isNotNull()
-    with_words = kept.filter(grouped).groupBy("component_id").agg(F.min("row_key").alias("near_duplicate_key"))
-    without = kept.filter(~grouped).select(F.col("row_key").alias("near_duplicate_key")).distinct()
+    with_words = kept.filter("group_key is not null").groupBy("group_key").agg(F.min("row_key").alias("near_duplicate_key"))
+    without = kept.filter("group_key is null").select(F.col("row_key").alias("near_duplicate_key")).distinct()
     chosen = with_words.select("near_duplicate_key").union(without)
     keyed = docs.withColumn("near_duplicate_key", _row_key(id_col, text_col))
     return (
