@@ -138,7 +138,7 @@ def _parser(sample: tuple[tuple[str, bytes], ...]) -> CrossParser:
     return CrossParser(dict(sample))
 
 
-def _predictor(sample: tuple[tuple[str, bytes], ...]):
+def _predictor(sample: tuple[tuple[str, bytes], ...], keep_text: bool = False):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = _parser(sample)
         for batch in batches:
@@ -153,9 +153,10 @@ def _predictor(sample: tuple[tuple[str, bytes], ...]):
                     order = np.argsort(own, kind="stable")
                     languages.append(parser.languages[order[0]])
                     scores.append(float(1 - own[order[0]] / own[order[1]]) if len(own) > 1 else 1.0)
+            names = [n for n in batch.schema.names if keep_text or n != "text"]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in batch.schema.names if n != "text"), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-                names=[*(n for n in batch.schema.names if n != "text"), "lang_pred", "score"],
+                [*(batch.column(n) for n in names), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
+                names=[*names, "lang_pred", "score"],
             )
 
     return predict
@@ -180,11 +181,13 @@ def drop_unknown_language(docs: DataFrame, sample: dict[str, bytes], text_col: s
 
     Texts that are null or have no letter go. So does every row if nothing was learned.
     """
-    carried = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)], F.col(text_col).alias("text"))
-    fields = ", ".join(f"c{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(docs.columns))
-    predicted = carried.mapInArrow(_predictor(tuple(sorted(sample.items()))), f"{fields}, lang_pred string, score double")
+    names = ["text" if c == text_col else f"c{i}" for i, c in enumerate(docs.columns)]
+    carried = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names, strict=True)])
+    fields = ", ".join(f"{n} {carried.schema[n].dataType.simpleString()}" for n in names)
+    learned = tuple(sorted(sample.items()))
+    predicted = carried.mapInArrow(_predictor(learned, keep_text=True), f"{fields}, lang_pred string, score double")
     kept = predicted.filter(F.col("lang_pred") != UNKNOWN)
-    return kept.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)])
+    return kept.select(*[F.col(n).alias(c) for c, n in zip(docs.columns, names, strict=True)])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ successful attempts, so a lost executor leaves at most an unlisted file.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
@@ -32,7 +33,7 @@ END_ID = 2
 MAGIC = b"TOKENS01"
 # ids, documents, documents without a key, bytes an id, low bits, bytes of the low and high parts, magic
 FOOTER = "<QQQIIQQ8s"
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 800_000
 READ_DOCUMENTS = 4096
 READ_BYTES = 16 << 20
 
@@ -85,7 +86,8 @@ class Encoder:
             return self._encode(texts)
         split = [t.split() for t in texts]
         if len(self.words) > CACHED_WORDS:
-            self.words.clear()
+            # Common words were met early; most of the later ones never come again.
+            self.words = dict(itertools.islice(self.words.items(), CACHED_WORDS // 2))
         missing = set().union(*split).difference(self.words)
         if missing:
             self._learn(missing)
