@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,20 @@ def keep(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
     return materialize(df, spark, new_run_dir(spark, job))
 
 
+_HELD: dict = {}
+
+
+def held[T](key: Hashable, make: Callable[[], T]) -> T:
+    """The large object ``key`` of this Python worker, made on first use and kept for later tasks.
+
+    A worker outlives the stage that started it, so asking for another object releases the last one.
+    """
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = make()
+    return _HELD[key]
+
+
 def text_groups(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts of a batch in UTF-8, a few megabytes at a time, each group with the place of its
     first row. A null text is empty."""

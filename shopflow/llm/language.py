@@ -9,7 +9,6 @@ cross-entropy in bits a byte, and the language with the least wins.
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Iterator
 
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.inputs import held_out, read_documents, text_groups
+from shopflow.llm.inputs import held, held_out, read_documents, text_groups
 
 UNKNOWN = "und"  # of texts without any letter
 # The labelled text that a language is learned from: so many documents, so many bytes of each.
@@ -133,14 +132,9 @@ class CrossParser:
         return (total * self.pointer_bits[:, None] / np.maximum(sizes, 1)).T
 
 
-@functools.lru_cache(maxsize=1)
-def _parser(sample: tuple[tuple[str, bytes], ...]) -> CrossParser:
-    return CrossParser(dict(sample))
-
-
 def _predictor(sample: tuple[tuple[str, bytes], ...], keep_text: bool = False):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parser = _parser(sample)
+        parser = held(("parser", sample), lambda: CrossParser(dict(sample)))
         for batch in batches:
             languages, scores = [], []
             for _, texts in text_groups(batch):

@@ -11,7 +11,6 @@ successful attempts, so a lost executor leaves at most an unlisted file.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import json
 import os
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.elias_fano import EliasFano
-from shopflow.llm.inputs import keep, read_documents, text_groups
+from shopflow.llm.inputs import held, keep, read_documents, text_groups
 from shopflow.llm.shared_files import new_file, open_storage
 from shopflow.sources.storage import new_run_dir
 
@@ -94,14 +93,9 @@ class Encoder:
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
-@functools.cache
-def _encoder(path: str) -> Encoder:
-    return Encoder(path)
-
-
 def _writer(folder: str, tokenizer: str, end_id: int) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        encoder = held(("encoder", tokenizer), lambda: Encoder(tokenizer))
         end = np.array([end_id], encoder.dtype).tobytes()
         stream, name, ends, keys, nulls, total, first = None, "", [], [], 0, 0, None
         for batch in batches:
