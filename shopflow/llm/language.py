@@ -91,20 +91,25 @@ class CrossParser:
         self.classes[letters] = np.arange(3, len(letters) + 3)
         self.classes[lower - 32] = self.classes[lower]
         self.width = len(letters) + 3
-        tables, roots, first = [], [], 0
+        # An automaton has fewer than two states a byte; rows that stay unused take no memory.
+        table = np.empty((sum(2 * len(text) + 1 for text in texts), self.width), np.int32)
+        roots, first = [], 0
         for text in texts:
             moves = _suffix_automaton(self.classes[text])
-            table = np.full((len(moves), self.width), -1, np.int32)
+            own = table[first : first + len(moves)]
+            own[:] = -1
             for state, row in enumerate(moves):
-                table[state, list(row)] = list(row.values())
-            broken = table < 0
+                own[state, list(row)] = list(row.values())
+            broken = own < 0
             # Where a match breaks off, the next phrase starts with the same byte.
-            table = np.where(broken, np.maximum(table[0], 0), table) + first
-            table[:, 0], broken[:, 0] = np.arange(len(moves)) + first, False
-            tables.append(table << 1 | broken)
+            np.copyto(own, np.maximum(own[0], 0), where=broken)
+            own += first
+            own[:, 0], broken[:, 0] = np.arange(len(moves)) + first, False
+            own <<= 1
+            own |= broken
             roots.append(first)
             first += len(moves)
-        self.table = np.concatenate(tables).ravel() if tables else np.empty(0, np.int32)
+        self.table = table[:first].ravel()
         self.roots = np.array(roots, np.int32)
         self.pointer_bits = np.log2([max(2, len(t)) for t in texts])
 
