@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Hashable, Iterator
 
 import pyarrow as pa
@@ -38,11 +39,23 @@ def held[T](key: Hashable, make: Callable[[], T]) -> T:
     A worker outlives the stage that started it, so asking for another object releases the last one.
     """
     if key not in _HELD:
-        _HELD.clear()
+        release()
         _HELD[key] = make()
     return _HELD[key]
 
 
+def release() -> None:
+    """Drop this worker's large object and give unused memory back to the system.
+
+    Freed memory otherwise stays with the process, which limits what other workers of the executor get.
+    """
+    _HELD.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def text_groups(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts of a batch in UTF-8, a few megabytes at a time, each group with the place of its
     first row. A null text is empty."""

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.components import connected_components
 from shopflow.llm.hashing import constants, mix, shingle_set, word_hashes
-from shopflow.llm.inputs import keep, read_documents
+from shopflow.llm.inputs import keep, read_documents, release
 
 THRESHOLD = 85  # percent of the union that two sets must share
 VALUES = 48  # MinHash values in a signature, 16 bits each
@@ -54,6 +54,7 @@ def signature(shingles: np.ndarray) -> bytes:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release()
     for batch in batches:
         sizes, nodes, signatures = [], [], []
         for text in batch.column("text"):

@@ -33,6 +33,7 @@ MAGIC = b"TOKENS01"
 # ids, documents, documents without a key, bytes an id, low bits, bytes of the low and high parts, magic
 FOOTER = "<QQQIIQQ8s"
 CACHED_WORDS = 800_000
+ENCODED_TEXTS = 1 << 14
 READ_DOCUMENTS = 4096
 READ_BYTES = 16 << 20
 
@@ -47,6 +48,8 @@ class Encoder:
     """
 
     def __init__(self, path: str):
+        # A task has one core; the library's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
@@ -68,8 +71,12 @@ class Encoder:
         self.words: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
-        found = self.model.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(f.ids, self.dtype).tobytes() for f in found]
+        ids = []
+        # The library's results are many times the size of the ids, so only a few texts' exist at once.
+        for part in itertools.batched(texts, ENCODED_TEXTS):
+            found = self.model.encode_batch_fast([t.decode() for t in part], add_special_tokens=False)
+            ids += [np.array(f.ids, self.dtype).tobytes() for f in found]
+        return ids
 
     def _learn(self, words: set[bytes]) -> None:
         """Encode new words; marks after a last letter are tokens of their own, so they are cut off."""
