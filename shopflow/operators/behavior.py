@@ -7,7 +7,7 @@ repeated rows count every time and behaviors match exactly (case and spaces coun
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import (
@@ -17,7 +17,7 @@ from shopflow.functions.columns import (
     is_non_view,
     is_valid_action,
 )
-from shopflow.operators.ordered import running_total, sequence_actions, time_bucket
+from shopflow.operators.ordered import previous_values, running_total, sequence_actions, time_bucket
 
 # 28 days: the post-purchase revisit horizon.
 REVISIT_HORIZON_SECONDS = 2419200
@@ -122,19 +122,22 @@ def purchase_revisits(df: DataFrame, horizon_seconds: int = REVISIT_HORIZON_SECO
     per_second = rows.groupBy("user_id", "item_id", "ts").agg(
         F.count(F.lit(1)).alias("w"), F.sum("is_buy").alias("buys")
     )
-    events = per_second.select(
-        "user_id", "item_id", F.col("ts").alias("pos"), F.lit(0).alias("kind"), "w",
-        F.lit(None).cast("long").alias("t"), F.lit(None).cast("long").alias("buys"), F.lit(0).alias("hi"),
-    )
-    bought = per_second.where(F.col("buys") > 0)
-    probes = [
-        bought.select(
-            "user_id", "item_id", (F.col("ts") + F.lit(offset)).alias("pos"), F.lit(1).alias("kind"),
-            F.lit(0).cast("long").alias("w"), F.col("ts").alias("t"), "buys", F.lit(hi).alias("hi"),
+
+    def point(kind: int, offset: int, hi: int) -> Column:
+        return F.struct(
+            (F.col("ts") + F.lit(offset)).alias("pos"),
+            F.lit(kind).alias("kind"),
+            (F.col("w") if kind == 0 else F.lit(0).cast("long")).alias("w"),
+            F.col("ts").alias("t"),
+            F.col("buys").alias("buys"),
+            F.lit(hi).alias("hi"),
         )
-        for offset, hi in ((0, 0), (horizon_seconds, 1))
-    ]
-    points = events.unionByName(probes[0]).unionByName(probes[1]).withColumn("_day", time_bucket("pos", 86400))
+
+    # Each second's rows, and for a second with purchases its two probes, from one pass.
+    row, here, later = point(0, 0, 0), point(1, 0, 0), point(1, horizon_seconds, 1)
+    points = per_second.select(
+        "user_id", "item_id", F.inline(F.when(F.col("buys") > 0, F.array(row, here, later)).otherwise(F.array(row)))
+    ).withColumn("_day", time_bucket("pos", 86400))
     run = running_total(points, ["user_id", "item_id"], ["pos", "kind"], "w", "_day", out="c")
     counted = (
         run.where(F.col("kind") == 1)
@@ -206,6 +209,42 @@ def revisit_scores(item_counts: DataFrame, epsilon: float = 0.001) -> DataFrame:
     return with_raw.withColumn("score", score)
 
 
+def number_batches(items: DataFrame, batch_size: int = 100, range_rows: int = 1_000_000) -> DataFrame:
+    """Add ``batch_no``: items in ascending id order, ``batch_size`` to a batch, counted from 0.
+
+    ``items`` has one row per ``item_id`` and should be a materialized table. Ids are split into
+    ranges of about ``range_rows`` at approximate quantiles, numbered per range and offset by the
+    sizes of the lower ranges, so no task holds all ids.
+    """
+    ranges = items.count() // range_rows + 1
+    cuts = items.approxQuantile("item_id", [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
+    below = F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < F.col("item_id")) if cuts else F.array()
+    ranged = items.withColumn("_range", F.size(below)).withColumn("_one", F.lit(1))
+    numbered = running_total(ranged, [], ["item_id"], "_one", "_range", out="_k")
+    return numbered.withColumn("batch_no", F.floor((F.col("_k") - 1) / batch_size).cast("long")).drop(
+        "_range", "_one", "_k"
+    )
+
+
+def batch_revisit_scores(scored: DataFrame, epsilon: float = 0.001) -> DataFrame:
+    """Add ``batch_score``: the revisit score with totals over the item's own batch.
+
+    The windows hold one batch each, so their size is the batch size.
+    """
+    batch = Window.partitionBy("batch_no")
+    bought = F.sum((F.col("purchases") > 0).cast("int")).over(batch)
+    with_totals = scored.withColumn("_b", F.sum("purchases").over(batch)).withColumn(
+        "_mean", F.sum("revisits").over(batch) / F.nullif(bought, F.lit(0)) + F.lit(epsilon)
+    )
+    share = F.col("purchases") / F.nullif(F.col("_b"), F.lit(0))
+    raw = F.coalesce(share * F.abs(F.col("revisits") - F.col("_mean")), F.lit(0.0))
+    with_raw = with_totals.withColumn("_raw", raw)
+    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(batch))
+    return with_raw.withColumn(
+        "batch_score", F.coalesce(F.col("_raw") / F.nullif(norm, F.lit(0.0)), F.lit(0.0))
+    ).drop("_b", "_mean", "_raw")
+
+
 def item_batch(df: DataFrame, offset: int = 500, size: int = 100) -> DataFrame:
     """Distinct valid item ids ranked ``offset + 1`` to ``offset + size`` in ascending order.
 
@@ -270,15 +309,19 @@ def quality_report(
 def item_conversion_funnel(df: DataFrame) -> DataFrame:
     """Per item: distinct users who viewed, carted and bought it, and the view-to-buy rate.
 
-    ``view_to_buy`` is buyers / viewers (NULL without viewers). Distinct counts are planned as a
-    two-phase aggregate on (item, user), so a popular item is spread over many tasks.
+    ``view_to_buy`` is buyers / viewers (NULL without viewers). Rows are first summed to one per
+    item and user, so a popular item is spread over many tasks and no row is copied per count.
     """
-    v = valid_actions(df)
-    return v.groupBy("item_id").agg(
-        F.count_distinct(F.when(behavior_is("pv"), F.col("user_id"))).alias("viewers"),
-        F.count_distinct(F.when(behavior_is("cart"), F.col("user_id"))).alias("carters"),
-        F.count_distinct(F.when(behavior_is("buy"), F.col("user_id"))).alias("buyers"),
-        F.count_if(behavior_is("buy")).alias("purchases"),
+    per_user = valid_actions(df).groupBy("item_id", "user_id").agg(
+        F.count_if(behavior_is("pv")).alias("_views"),
+        F.count_if(behavior_is("cart")).alias("_carts"),
+        F.count_if(behavior_is("buy")).alias("_buys"),
+    )
+    return per_user.groupBy("item_id").agg(
+        F.count_if(F.col("_views") > 0).alias("viewers"),
+        F.count_if(F.col("_carts") > 0).alias("carters"),
+        F.count_if(F.col("_buys") > 0).alias("buyers"),
+        F.sum("_buys").alias("purchases"),
     ).withColumn(
         "view_to_buy",
         F.when(F.col("viewers") > 0, F.col("buyers") / F.col("viewers")).cast("double"),
@@ -318,3 +361,42 @@ def distinct_keys(df: DataFrame) -> DataFrame:
         F.struct(F.lit("category").alias("kind"), F.col("category_id").alias("key")),
     )
     return v.select(F.inline(keys)).where(F.col("key").isNotNull()).distinct()
+
+
+def clean_events(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The log's events, each once, and its unusable rows with a ``reason``.
+
+    Behaviors lose surrounding white space and their case. A row is unusable when it lacks user, item
+    or time (``incomplete``) or its behavior is none of the four (``unknown_behavior``). Rows of the
+    same event are merged into the earliest arrival, with their number in ``copies``.
+    """
+    behavior = F.lower(F.btrim("behavior", F.lit(" \t\n\x0b\x0c\r")))
+    reason = F.when(
+        F.col("user_id").isNull() | F.col("item_id").isNull() | F.col("ts").isNull(), F.lit("incomplete")
+    ).when(~F.coalesce(behavior.isin(*BEHAVIORS), F.lit(False)), F.lit("unknown_behavior"))
+    events = (
+        df.where(reason.isNull())
+        .withColumn("behavior", behavior)
+        .groupBy("user_id", "item_id", "category_id", "behavior", "ts")
+        .agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("copies"))
+        .select("user_id", "item_id", "category_id", "behavior", "ts", "received_at", "copies")
+    )
+    return events, df.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def item_transitions(df: DataFrame, gap_seconds: int = 1200) -> DataFrame:
+    """How often and how likely an action on ``item_id`` is followed by one on ``next_item_id``.
+
+    Only actions of the same session count: at most ``gap_seconds`` apart. Actions of one second are
+    ordered by item.
+    """
+    steps = previous_values(valid_actions(df), ["user_id"], ["ts", "item_id"])
+    counts = (
+        steps.where(F.col("ts") - F.col("previous.ts") <= F.lit(gap_seconds))
+        .groupBy(F.col("previous.item_id").alias("item_id"), F.col("item_id").alias("next_item_id"))
+        .agg(F.count(F.lit(1)).alias("transitions"))
+    )
+    totals = counts.groupBy("item_id").agg(F.sum("transitions").alias("_all"))
+    return counts.join(totals, "item_id").select(
+        "item_id", "next_item_id", "transitions", (F.col("transitions") / F.col("_all")).alias("probability")
+    )

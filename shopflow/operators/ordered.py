@@ -67,6 +67,21 @@ def sequence_actions(
     return out.drop("_bucket", "_local_seq", "_local_prev", "_prev_last", "_row_offset")
 
 
+def previous_values(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """Only ``keys``, ``order`` and ``previous``: the struct of the key's previous row's ``order`` values.
+
+    ``order`` starts with epoch seconds and holds no NULLs. ``previous`` is NULL for a key's first row.
+    """
+    bkeys = [*keys, "_bucket"]
+    bucketed = df.select(*keys, *order, F.struct(*order).alias("_row"), time_bucket(order[0], bucket_seconds).alias("_bucket"))
+    local = bucketed.withColumn("_local", F.lag("_row").over(Window.partitionBy(*bkeys).orderBy("_row")))
+    last = bucketed.groupBy(*bkeys).agg(F.max("_row").alias("_last"))
+    before = last.select(*bkeys, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_before"))
+    return local.join(before, bkeys).select(*keys, *order, F.coalesce("_local", "_before").alias("previous"))
+
+
 def session_numbers(
     df: DataFrame, keys: Sequence[str] = ("user_id",), ts: str = "ts", gap_seconds: int = 1200
 ) -> DataFrame:

@@ -194,6 +194,67 @@ def revisit_score_report(spark: SparkSession, folder: str) -> DataFrame:
 REVISIT_SCORE_REPORT_SQL = _score_sql(f"SELECT DISTINCT item_id FROM ({VALID_ACTIONS_SQL}) x")
 
 
+def item_revisit_score_all_items(spark: SparkSession, folder: str, batch: int | None = None) -> DataFrame:
+    """Every item's revisit score, with totals over all items and over its batch of 100 by id.
+
+    ``batch`` picks the rows of one batch and changes no score.
+    """
+    log = tables.user_actions(spark, folder)
+    run = new_run_dir(spark, "item_revisit_score_all_items")
+    counts = materialize(ops.item_revisit_counts(log), spark, f"{run}/counts")
+    scored = ops.batch_revisit_scores(ops.number_batches(ops.revisit_scores(counts)))
+    rows = scored if batch is None else scored.where(F.col("batch_no") == batch)
+    return rows.select("item_id", "batch_no", "purchases", "revisits", "score", "batch_score")
+
+
+ITEM_REVISIT_SCORE_ALL_ITEMS_SQL = f"""
+WITH s AS ({REVISIT_SCORE_REPORT_SQL}),
+k AS (SELECT *, (row_number() OVER (ORDER BY item_id) - 1) // 100 AS batch_no FROM s),
+t AS (SELECT batch_no, sum(purchases) AS b, sum(revisits) / nullif(count(*) FILTER (WHERE purchases > 0), 0) + 0.001 AS m
+      FROM k GROUP BY batch_no),
+w AS (SELECT k.*, CASE WHEN t.b > 0 THEN purchases / t.b * abs(revisits - t.m) ELSE 0.0 END AS batch_raw
+      FROM k JOIN t USING (batch_no)),
+n AS (SELECT batch_no, sqrt(sum(batch_raw * batch_raw)) AS norm FROM w GROUP BY batch_no)
+SELECT item_id, batch_no::BIGINT AS batch_no, purchases, revisits, score,
+       (CASE WHEN norm > 0 THEN batch_raw / norm ELSE 0.0 END)::DOUBLE AS batch_score
+FROM w JOIN n USING (batch_no)
+"""
+
+
+def clean_behavior_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log with usual behavior spellings and each event once; unusable rows go to a quarantine table.
+
+    Writes ``events`` and ``quarantine`` into the job's stable output folder and returns the events.
+    """
+    run = output_dir(spark, "clean_behavior_log", [tables.table_path(folder, "user_actions")])
+    events, unusable = ops.clean_events(tables.user_actions(spark, folder))
+    write_table(unusable, f"{run}/quarantine")
+    return materialize(events, spark, f"{run}/events")
+
+
+CLEAN_BEHAVIOR_LOG_SQL = f"""
+WITH c AS (SELECT * REPLACE (lower(trim(behavior, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS behavior)
+           FROM ({VALID_ACTIONS_SQL}) v)
+SELECT user_id, item_id, category_id, behavior, ts, min(received_at) AS received_at, count(*)::BIGINT AS copies
+FROM c WHERE behavior IN ('pv', 'cart', 'fav', 'buy') GROUP BY user_id, item_id, category_id, behavior, ts
+"""
+
+
+def item_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a shopper's next action in a session is on each item, given the item of this one."""
+    return ops.item_transitions(tables.user_actions(spark, folder))
+
+
+ITEM_TRANSITION_MATRIX_SQL = f"""
+WITH n AS (SELECT item_id, ts, lead(item_id) OVER w AS next_item_id, lead(ts) OVER w AS next_ts
+           FROM ({VALID_ACTIONS_SQL}) v WINDOW w AS (PARTITION BY user_id ORDER BY ts, item_id)),
+c AS (SELECT item_id, next_item_id, count(*) AS transitions FROM n WHERE next_ts - ts <= 1200 GROUP BY ALL)
+SELECT item_id, next_item_id, transitions::BIGINT AS transitions,
+       transitions / sum(transitions) OVER (PARTITION BY item_id) AS probability
+FROM c
+"""
+
+
 def behavior_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and users per exact behavior value, through SQL over a registered view."""
     tables.user_actions(spark, folder).createOrReplaceTempView("user_actions")
