@@ -202,7 +202,10 @@ def test_sgd_grid_matches_single_fits(spark):
     rows = [(i, [float(v) for v in rng.normal(size=3)], float(rng.integers(0, 2))) for i in range(60)]
     df = spark.createDataFrame(rows, "key long, features array<double>, label double")
     grid = [sgd.Candidate(5, 10.0, 0.5), sgd.Candidate(3, 1.0, 1.0), sgd.Candidate(8, 30.0, 0.2)]
-    together = sgd.fit_candidates(df, grid, seed=5)
+    seconds = np.zeros(3)
+    together = sgd.fit_candidates(df, grid, seed=5, seconds=seconds)
+    # The candidate with the fewest passes took part in the fewest shares of time.
+    assert 0 < seconds[1] < seconds[0]
     for k, cand in enumerate(grid):
         alone = sgd.fit_candidates(df, [cand], seed=5)[0]
         if cand.fraction >= 1.0:
@@ -298,3 +301,21 @@ def test_uniform_integers(spark):
     assert tuple(stats) == (10000, 1, 100, 100)
     again = uniform_integers(spark, 1, 100, 10000, seed=1, partitions=3)
     assert df.exceptAll(again).count() == 0
+
+
+def test_item_batches_do_not_depend_on_ranges(spark):
+    items = spark.range(0, 3000, 7).withColumnRenamed("id", "item_id")
+    got = behavior.number_batches(items, batch_size=10, range_rows=50).collect()
+    assert {r["item_id"]: r["batch_no"] for r in got} == {i: n // 10 for n, i in enumerate(range(0, 3000, 7))}
+
+
+def test_clean_log_merges_spellings_and_sets_unusable_rows_aside(spark):
+    # Misspelled behaviors and missing fields are made up for this test.
+    log = actions(
+        spark,
+        [(1, 2, None, " PV\r", 5), (1, 2, None, "pv", 5), (1, 2, 3, "buy", 5), (1, None, 3, "x", 5), (1, 2, 3, None, 5)],
+    )
+    events, unusable = behavior.clean_events(log)
+    got = {(r["category_id"], r["behavior"], r["copies"]) for r in events.collect()}
+    assert got == {(None, "pv", 2), (3, "buy", 1)}
+    assert sorted(r["reason"] for r in unusable.collect()) == ["incomplete", "unknown_behavior"]
