@@ -33,6 +33,8 @@ DAY_WATERMARK_SECONDS = LATE_SECONDS + FUTURE_SECONDS
 # Event time of the end-of-input marker: 9999-12-31 23:59:59 UTC.
 END_OF_INPUT_TS = 253402300799
 
+MERGE_SESSIONS_LOCALLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 CONTROL_SCHEMA = T.StructType([T.StructField("marker_ts", T.LongType())])
 
 
@@ -190,16 +192,26 @@ def user_counts_stream(actions: DataFrame) -> DataFrame:
 
 
 def run_to_sink(stream: DataFrame, paths: StreamPaths, mode: str = "append") -> None:
-    """Process everything available now into a Parquet file sink, then stop."""
-    query = (
-        stream.writeStream.format("parquet")
-        .outputMode(mode)
-        .option("path", paths.sink)
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Process everything available now into a Parquet file sink, then stop.
+
+    Session windows are merged within each input partition before the shuffle, so a very active user
+    sends sessions instead of rows to the task that holds the user's state.
+    """
+    conf = stream.sparkSession.conf
+    before = conf.get(MERGE_SESSIONS_LOCALLY)
+    conf.set(MERGE_SESSIONS_LOCALLY, "true")
+    try:
+        query = (
+            stream.writeStream.format("parquet")
+            .outputMode(mode)
+            .option("path", paths.sink)
+            .option("checkpointLocation", paths.checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        conf.set(MERGE_SESSIONS_LOCALLY, before)
 
 
 # ---------------------------------------------------------------- running per-user profile
