@@ -20,6 +20,7 @@ from shopflow.llm.hashing import mix
 # Bytes that no UTF-8 text holds mark the start and the end of a text.
 START, END = 0xFF, 0xFE
 SYMBOLS = 257
+SHARED = 2  # bytes of the longest context that every part of a divided model knows
 
 
 PART_BYTES = 1 << 20
@@ -40,7 +41,7 @@ def grams(text: bytes, order: int) -> Iterator[np.ndarray]:
         yield packed
 
 
-class _Lookup:
+class Lookup:
     """Positions of 64-bit keys: buckets by a hash, so a search touches one or two cache lines."""
 
     def __init__(self, keys: np.ndarray):
@@ -68,21 +69,27 @@ class _Lookup:
 
 
 class ByteModel:
-    """Scores texts from the counts of their longest grams; shorter contexts are sums of these."""
+    """Scores texts from the counts of their longest grams; shorter contexts are sums of these.
 
-    def __init__(self, top: np.ndarray, counts: np.ndarray, order: int):
+    ``top`` may be a part of all grams, if it has every gram of the ``SHARED`` + 1 latest context bytes that
+    it has any of. ``shared`` then holds the grams of ``SHARED`` + 1 bytes, and their counts, of the whole.
+    """
+
+    def __init__(self, top: np.ndarray, counts: np.ndarray, order: int, shared: tuple[np.ndarray, np.ndarray] | None = None):
         self.order = order
         self.levels = []
         codes, counts = top.astype(np.uint64), counts.astype(np.float64)
         tables = []
         for k in range(order, -1, -1):
+            if k == SHARED and shared is not None:
+                codes, counts = shared
             codes, inverse = np.unique(codes & np.uint64((1 << (8 * (k + 1))) - 1), return_inverse=True)
             counts = np.bincount(inverse, counts, len(codes))
             tables.append((codes, counts))
         for k, (codes, counts) in enumerate(reversed(tables)):
             contexts, starts, kinds = np.unique(codes >> np.uint64(8), return_index=True, return_counts=True)
             total = np.add.reduceat(counts, starts) if len(codes) else counts
-            level = {"grams": _Lookup(codes), "contexts": _Lookup(contexts), "log_count": np.log10(counts).astype(np.float32)}
+            level = {"grams": Lookup(codes), "contexts": Lookup(contexts), "log_count": np.log10(counts).astype(np.float32)}
             level["log_all"] = np.log10(total + kinds).astype(np.float32)
             level["log_escape"] = (np.log10(kinds) - np.log10(total + kinds)).astype(np.float32)
             if k:
@@ -99,7 +106,7 @@ class ByteModel:
                 ).astype(np.float32)
             level |= {"count": counts, "total": total, "kinds": kinds}
             self.levels.append(level)
-        self.log_uniform = -np.log10(max(1, SYMBOLS - (self.levels[0]["kinds"][0] if len(top) else 0)))
+        self.log_uniform = -np.log10(max(1, SYMBOLS - (self.levels[0]["kinds"][0] if len(codes) else 0)))
         for level in self.levels:
             for name in ("count", "total", "kinds"):
                 del level[name]

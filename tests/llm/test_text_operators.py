@@ -254,6 +254,19 @@ def test_text_probabilities(spark, docs, none):
     assert text_probability.text_probabilities(spark, none, none).count() == 0
 
 
+def test_rare_grams_count_in_the_score(spark, docs, monkeypatch):
+    from shopflow.llm.byte_model import ByteModel, grams
+
+    monkeypatch.setattr(text_probability, "MODEL_GRAMS", 50)
+    training = docs.filter("doc_id % 2 = 0")
+    own = lambda r: np.concatenate(list(grams((r["text"] or "").encode().lower(), text_probability.ORDER)))
+    whole = ByteModel(*np.unique(np.concatenate([own(r) for r in training.collect()]), return_counts=True), text_probability.ORDER)
+    want = sorted((r["doc_id"] or -1, float(whole.log10(own(r)).sum())) for r in docs.collect())
+    got = sorted((r["doc_id"] or -1, r["score"]) for r in text_probability.text_probabilities(spark, docs, training).collect())
+    assert [i for i, _ in got] == [i for i, _ in want]
+    assert np.allclose([s for _, s in got], [s for _, s in want], rtol=1e-6)
+
+
 def test_byte_model_is_a_distribution():
     from shopflow.llm.byte_model import SYMBOLS, ByteModel, grams
 
