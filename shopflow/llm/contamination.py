@@ -72,10 +72,13 @@ def benchmark_passages(
 
     Documents without such a passage give no row. Null and blank texts, and items or documents of fewer
     than five words, never match. Repeated documents give a row once for each id; equal items match
-    alike. Other columns are ignored.
+    alike. Items without an id are found too, and different items that share an id give a row each.
+    Other columns are ignored.
     """
     source = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("row_key"), F.col(text_col).alias("text"))
-    item = _with_shingles(items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).distinct(), "text")
+    named = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).distinct()
+    # Ids may be missing or stand for several items, so the text is part of the key.
+    item = _with_shingles(named.withColumn("item_key", F.xxhash64(F.col("item").isNull(), F.xxhash64("item"), F.xxhash64("text"))), "text")
     item = keep(item.filter("shingles is not null").withColumn("size", F.size("shingles")), spark, "benchmark-items")
     posted = item.select("size", F.posexplode("shingles").alias("item_at", "h")).distinct()
 
@@ -90,7 +93,7 @@ def benchmark_passages(
     window = placed.select("row_key", "w.start", "w.size", F.slice("shingles", F.col("w.start") + 1, F.col("w.size")).alias("shingles"))
     window = keep(window, spark, "benchmark-windows")
 
-    of_window, of_item = ["row_key", "start", "size"], ["item", "size"]
+    of_window, of_item = ["row_key", "start", "size"], ["item_key", "size"]
     marked = keep(_fingerprints(window, of_window), spark, "benchmark-fingerprints")
     item_marked = keep(_fingerprints(item, of_item), spark, "benchmark-fingerprints")
     blocks = F.explode(F.array(*[F.struct(F.lit(i).alias("block"), _block(i).alias("value")) for i in range(BLOCKS)]))
@@ -103,7 +106,7 @@ def benchmark_passages(
         marked.select(*of_window, "fingerprint", blocks.alias("b"))
         .join(known, ["size", "b"])
         .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .select(*of_window, "item")
+        .select(*of_window, "item_key")
         .distinct()
     )
 
@@ -111,18 +114,18 @@ def benchmark_passages(
         return df.select(*keys, F.explode("shingles").alias("h")).groupBy(*keys, "h").agg(F.count("*").alias(name))
 
     both = near.join(weights(window, of_window, "in_window"), of_window).join(weights(item, of_item, "in_item"), [*of_item, "h"])
-    shared = both.groupBy(*of_window, "item").agg(F.sum(F.least("in_window", "in_item")).alias("shared"))
+    shared = both.groupBy(*of_window, "item_key").agg(F.sum(F.least("in_window", "in_item")).alias("shared"))
     lengths = window.select(*of_window, F.size("shingles").alias("held"))
     scored = shared.join(lengths, of_window).withColumn("similarity", F.col("shared") / (F.col("held") + F.col("size") - F.col("shared")))
     best = (
         scored.filter(F.col("similarity") >= SIMILARITY)
-        .groupBy("row_key", "item")
+        .groupBy("row_key", "item_key")
         .agg(F.max(F.struct("similarity", (-F.col("start")).alias("from"), "size")).alias("best"))
     )
     return (
         source.select("id", "row_key")
         .distinct()
-        .join(best, "row_key")
+        .join(best.join(item.select("item_key", "item"), "item_key"), "row_key")
         .select(
             F.col("id").alias(id_col),
             "row_key",

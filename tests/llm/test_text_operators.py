@@ -101,6 +101,16 @@ def test_passages_are_found_and_clean_documents_left(spark, docs, none):
     assert contamination.drop_contaminated(spark, docs, items.limit(0)).count() == docs.count()
 
 
+def test_items_without_an_id_or_with_a_shared_one_are_found(spark):
+    texts = [" ".join(sentence(s, 30)) for s in range(60, 72)]
+    ids = [None, None] + [7] * 10
+    items = spark.createDataFrame(list(zip(ids, texts, strict=True)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"before it {t} and after it") for i, t in enumerate(texts)], "doc_id long, text string")
+    found = contamination.benchmark_passages(spark, docs, items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["similarity"]) for r in found) == [(i, own, 1.0) for i, own in enumerate(ids)]
+    assert contamination.drop_contaminated(spark, docs, items).count() == 0
+
+
 def test_shards_are_even_whole_and_gapless(spark, docs, none):
     rows = spark.range(4000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") < 1500, 0).otherwise(F.col("id") % 1000).alias("text"), (F.col("id") % 97).alias("size")
