@@ -7,8 +7,9 @@ breaks do not hide a copy. The search narrows down in four steps:
    a copy of the item would start, which places a window of the item's own size.
 2. Windows and items get 64-bit SimHash fingerprints: each bit is the vote of all shingles, repeated
    ones voting as often as they occur.
-3. Fingerprints are cut into 8 blocks. Of two within distance 15, one block differs in at most one
-   bit, so a join on every block, with each single bit flipped on the items' side, finds all of them.
+3. Fingerprints are cut into 8 blocks. Of two within distance 23, one block differs in at most two
+   bits, so a join on every block, with up to two bits flipped on the items' side, finds all of them.
+   Windows right at the least similarity lie further apart about once in 100,000 times.
 4. The pairs are confirmed by their exact weighted similarity: the shingles both have, counted as often
    as both have them, over those that either has.
 """
@@ -23,8 +24,8 @@ from shopflow.sources.tables import table_path
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 15
-BLOCKS = 8  # of 8 bits; 15 // 8 = 1 differing bit allowed in a block
+RADIUS = 23
+BLOCKS = 8  # of 8 bits; 23 // 8 = 2 differing bits allowed in a block
 
 
 def _with_shingles(df: DataFrame, text_col: str) -> DataFrame:
@@ -97,11 +98,10 @@ def benchmark_passages(
     marked = keep(_fingerprints(window, of_window), spark, "benchmark-fingerprints")
     item_marked = keep(_fingerprints(item, of_item), spark, "benchmark-fingerprints")
     blocks = F.explode(F.array(*[F.struct(F.lit(i).alias("block"), _block(i).alias("value")) for i in range(BLOCKS)]))
-    flips = [0, *(1 << b for b in range(8))]
-    variants = F.explode(
-        F.array(*[F.struct(F.lit(i).alias("block"), _block(i).bitwiseXOR(F.lit(f)).alias("value")) for i in range(BLOCKS) for f in flips])
-    )
-    known = item_marked.select(*of_item, F.col("fingerprint").alias("item_print"), variants.alias("b"))
+    flips = F.explode(F.array(*[F.lit(f) for f in range(256) if f.bit_count() <= RADIUS // BLOCKS]))
+    known = item_marked.select(*of_item, F.col("fingerprint").alias("item_print"), blocks.alias("b")).withColumn("flip", flips)
+    variant = F.struct(F.col("b.block").alias("block"), F.col("b.value").bitwiseXOR(F.col("flip")).alias("value"))
+    known = known.select(*of_item, "item_print", variant.alias("b"))
     near = (
         marked.select(*of_window, "fingerprint", blocks.alias("b"))
         .join(known, ["size", "b"])

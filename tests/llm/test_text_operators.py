@@ -101,6 +101,18 @@ def test_passages_are_found_and_clean_documents_left(spark, docs, none):
     assert contamination.drop_contaminated(spark, docs, items.limit(0)).count() == docs.count()
 
 
+def test_passages_at_the_least_similarity_are_found(spark):
+    rows = []
+    for i in range(300):
+        item = sentence(1000 + i, 49)
+        # One word changed: 40 of the 50 shingles that either has are in both.
+        rows.append((i, " ".join(item), " ".join([*item[:24], "changed", *item[25:]])))
+    table = spark.createDataFrame(rows, "id long, item string, altered string")
+    docs, items = table.select("id", F.col("altered").alias("text")), table.select("id", F.col("item").alias("text"))
+    found = contamination.benchmark_passages(spark, docs, items, id_col="id", item_col="id").toDF("doc", "key", "item", "similarity", "at", "n")
+    assert {(r["doc"], r["item"], r["similarity"]) for r in found.collect()} == {(i, i, 0.8) for i in range(300)}
+
+
 def test_items_without_an_id_or_with_a_shared_one_are_found(spark):
     texts = [" ".join(sentence(s, 30)) for s in range(60, 72)]
     ids = [None, None] + [7] * 10
