@@ -1,10 +1,10 @@
 """Near-duplicate documents: a multi-index Hamming join of b-bit MinHash signatures.
 
 Every document becomes the set of its distinct five-word shingles. Its signature holds 48 MinHash
-values cut to 16 bits; two documents whose sets are at least 85 % alike differ in at most 17 of the
-48 values but for about one pair in ten thousand right at the threshold. The signature is split into
-9 chunks. By the pigeonhole principle, signatures within distance 17 have a chunk with at most one
-differing value, so indexing every chunk with each single value left out finds all of them.
+values cut to 16 bits. How many may differ follows from how alike two sets must be: at 85 % it is 17
+of the 48 values but for about one pair in ten thousand right at the threshold. The signature is then
+split into 9 chunks. By the pigeonhole principle, signatures within distance 17 have a chunk with at most
+one differing value, so indexing every chunk with each single value left out finds all of them.
 
 Candidates are confirmed on the full shingle sets. Two things keep the work in proportion to the
 input when thousands of copies of a text exist:
@@ -17,7 +17,9 @@ input when thousands of copies of a text exist:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +30,40 @@ from shopflow.llm.components import connected_components
 from shopflow.llm.hashing import constants, mix, shingle_set, word_hashes
 from shopflow.llm.inputs import keep, read_documents, release
 
-THRESHOLD = 85  # percent of the union that two sets must share
+THRESHOLD = 85  # percent of the union that two sets must share, unless told otherwise
 VALUES = 48  # MinHash values in a signature, 16 bits each
-DISTANCE = 17  # differing values allowed between signatures
-CHUNKS = np.array_split(np.arange(VALUES), 9)  # 17 // 9 = 1 differing value allowed in a chunk
 # A second, finer estimate for pairs that share a chunk: one bit of each of 1,024 more MinHash values.
-# Sets 85 % alike differ in 77 bits on average; 115 is more than four standard deviations above.
 SKETCH_BITS = 1024
-SKETCH_DISTANCE = 115
+# Share of the pairs right at the threshold that each of the two estimates may miss.
+MISSED, SKETCH_MISSED = 1.2e-4, 1e-5
 BLOCK_ROWS = 4096  # rows of one index key compared in one task at a time
 
 _FACTORS = (constants(3, VALUES + SKETCH_BITS) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-_CHUNK_OF = np.concatenate([np.full(len(c), i) for i, c in enumerate(CHUNKS)])
+
+
+def _most_differing(n: int, chance: float, missed: float) -> int:
+    """The least number of differing values that at most a share of ``missed`` of all cases exceeds, if each
+    of ``n`` values differs with this ``chance``."""
+    within = 0.0
+    for k in range(n + 1):
+        within += math.comb(n, k) * chance**k * (1 - chance) ** (n - k)
+        if 1 - within <= missed:
+            return k
+    return n
+
+
+class Limits:
+    """How far two signatures may differ whose sets share at least ``threshold`` percent of their union."""
+
+    def __init__(self, threshold: int):
+        self.threshold = threshold
+        differ = 1 - threshold / 100
+        self.distance = _most_differing(VALUES, differ, MISSED)
+        self.sketch_distance = _most_differing(SKETCH_BITS, differ / 2, SKETCH_MISSED)
+        # So many chunks that one of them has at most one differing value.
+        chunks = np.array_split(np.arange(VALUES), self.distance // 2 + 1)
+        self.chunk_starts = [c[0] for c in chunks]
+        self.chunk_of = np.concatenate([np.full(len(c), i) for i, c in enumerate(chunks)])
 
 
 def signature(shingles: np.ndarray) -> bytes:
@@ -80,7 +104,7 @@ def _binary_matrix(column: pa.Array, dtype: str) -> np.ndarray:
     return np.frombuffer(data, dtype).reshape(len(column), -1)
 
 
-def _index_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index_keys(batches: Iterator[pa.RecordBatch], limits: Limits) -> Iterator[pa.RecordBatch]:
     """One key per signature and left-out value: the rest of the value's chunk."""
     factors = constants(5, VALUES)
     for batch in batches:
@@ -88,7 +112,7 @@ def _index_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         values = _binary_matrix(batch.column("signature"), "<u2")[:, :VALUES].astype(np.uint64)
         terms = mix((values + np.uint64(1)) * factors)
-        sums = np.add.reduceat(terms, [c[0] for c in CHUNKS], axis=1)[:, _CHUNK_OF]
+        sums = np.add.reduceat(terms, limits.chunk_starts, axis=1)[:, limits.chunk_of]
         keys = mix(sums - terms + constants(6, VALUES))
         yield pa.RecordBatch.from_arrays(
             [
@@ -117,7 +141,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _candidates(nearest_only: bool):
+def _candidates(nearest_only: bool, limits: Limits):
     """Pairs of one group within both distances, each in the first key that holds it alone."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,21 +162,21 @@ def _candidates(nearest_only: bool):
                 i = i[column["group"][i] == column["group"][i + step]]
                 a, b = i, i + step
                 sizes = np.sort(np.stack([column["n"][a], column["n"][b]]), axis=0)
-                fits = (column["component"][a] != column["component"][b]) & (100 * sizes[0] >= THRESHOLD * sizes[1])
+                fits = (column["component"][a] != column["component"][b]) & (100 * sizes[0] >= limits.threshold * sizes[1])
                 # Rows of two blocks meet here; pairs inside one block belong to that block's own group.
                 fits &= (column["side"][a] == 0) | (column["side"][a] != column["side"][b])
                 a, b = a[fits], b[fits]
                 apart = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
-                near = apart <= SKETCH_DISTANCE
+                near = apart <= limits.sketch_distance
                 a, b, apart = a[near], b[near], apart[near]
                 if not len(a):
                     continue
                 differ = values[a] != values[b]
-                errors = np.add.reduceat(differ, [c[0] for c in CHUNKS], axis=1, dtype=np.int64)
+                errors = np.add.reduceat(differ, limits.chunk_starts, axis=1, dtype=np.int64)
                 # The pair meets in every key that leaves out its only differing value, or in all keys
                 # of an equal chunk. It is reported in the first of these.
-                meets = (errors[:, _CHUNK_OF] == 0) | ((errors[:, _CHUNK_OF] == 1) & differ)
-                own = (meets.argmax(axis=1) == column["left_out"][a]) & (errors.sum(axis=1) <= DISTANCE)
+                meets = (errors[:, limits.chunk_of] == 0) | ((errors[:, limits.chunk_of] == 1) & differ)
+                own = (meets.argmax(axis=1) == column["left_out"][a]) & (errors.sum(axis=1) <= limits.distance)
                 a, b, apart = a[own], b[own], apart[own]
                 if nearest_only:
                     for x, y in ((a, b), (b, a)):
@@ -176,7 +200,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirmed(batches: Iterator[pa.RecordBatch], limits: Limits) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         good = []
         for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
@@ -184,7 +208,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             short, long = (x, y) if len(x) <= len(y) else (y, x)
             at = np.searchsorted(long, short)
             shared = int((long[np.minimum(at, len(long) - 1)] == short).sum())
-            good.append(100 * shared >= THRESHOLD * (len(x) + len(y) - shared))
+            good.append(100 * shared >= limits.threshold * (len(x) + len(y) - shared))
         yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
 
@@ -193,9 +217,12 @@ def _row_key(id_col: str, text_col: str):
     return F.xxhash64(F.xxhash64(F.col(id_col)), F.xxhash64(F.col(text_col)), F.col(text_col).isNull(), F.col(id_col).isNull())
 
 
-def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicate_groups(
+    spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = THRESHOLD
+) -> DataFrame:
     """``(<id>, row_key, n_shingles, group_key, component_id, kept)`` for every row of ``docs``.
 
+    Documents are linked if their sets share at least ``threshold`` percent of their union.
     ``component_id`` is the smallest id reachable over links of near-equal documents and ``kept``
     marks the rows that carry it. ``row_key`` hashes the row's id and text; ``group_key`` names the group
     even where ids repeat, and is null for an empty set.
@@ -204,6 +231,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
     with the same id share their group. A null id never becomes a group's id unless no member has
     one; such a group has a null ``component_id`` and keeps all its rows. Other columns are ignored.
     """
+    limits = Limits(threshold)
     source = docs.select(F.col(id_col).alias("id"), _row_key(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     sketches = keep(
@@ -219,7 +247,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
         "near-duplicate-classes",
     )
     keys = keep(
-        classes.select("node", "signature").mapInArrow(_index_keys, "key long, node long, left_out int"), spark, "near-duplicate-keys"
+        classes.select("node", "signature").mapInArrow(partial(_index_keys, limits=limits), "key long, node long, left_out int"), spark, "near-duplicate-keys"
     )
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
     blocks = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
@@ -238,10 +266,10 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
 
     def confirmed(groups: DataFrame, nearest_only: bool) -> DataFrame:
         rows = groups.repartition("group").sortWithinPartitions("group")
-        pairs = rows.mapInArrow(_candidates(nearest_only), "a long, b long").distinct()
+        pairs = rows.mapInArrow(_candidates(nearest_only, limits), "a long, b long").distinct()
         with_b = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
         with_both = with_b.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
-        return with_both.select("a", "b", "set_a", "set_b").mapInArrow(_confirmed, "a long, b long")
+        return with_both.select("a", "b", "set_a", "set_b").mapInArrow(partial(_confirmed, limits=limits), "a long, b long")
 
     signed = classes.select("node", "signature", "n")
     first = members.select(F.xxhash64("key", "block").alias("group"), "node", "left_out", F.lit(0).alias("side"))
@@ -279,12 +307,14 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
     )
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(
+    spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = THRESHOLD
+) -> DataFrame:
     """The rows of ``docs`` without near duplicates: one row of each group stays, with all its columns.
 
     Rows without any word are kept as they are, but for exact repeats of a row's id and text.
     """
-    groups = near_duplicate_groups(spark, docs, id_col, text_col)
+    groups = near_duplicate_groups(spark, docs, id_col, text_col, threshold)
     kept = groups.filter("kept")
     with_words = kept.filter("group_key is not null").groupBy("group_key").agg(F.min("row_key").alias("near_duplicate_key"))
     without = kept.filter("group_key is null").select(F.col("row_key").alias("near_duplicate_key")).distinct()

@@ -78,6 +78,19 @@ def test_near_duplicates_match_brute_force(spark, docs, none):
     assert kept.count() == len({g for (_, found), g in zip(rows, group, strict=True) if found}) + 3
 
 
+def test_pipeline_drops_documents_that_are_four_fifths_alike(spark):
+    import corpus_pipeline
+
+    rows = []
+    for i in range(100):
+        base = sentence(2000 + i, 94)
+        # Two words changed: 80 of the 100 shingles that either has are in both.
+        rows += [(2 * i, " ".join(base)), (2 * i + 1, " ".join([*base[:30], "x", *base[31:60], "y", *base[61:]]))]
+    pairs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_duplicates.drop_near_duplicates(spark, pairs).count() == 200
+    assert corpus_pipeline.without_near_duplicates(spark, pairs, "").count() == 100
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     rows = connected_components(links, spark).collect()
