@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 from shopflow.llm.contamination import drop_contaminated
 from shopflow.llm.inputs import held_out, keep, read_documents
 from shopflow.llm.language import drop_unknown_language, labelled_sample
-from shopflow.llm.mixing import mix_sources, words
+from shopflow.llm.mixing import mix_sources
 from shopflow.llm.near_duplicates import drop_near_duplicates
+from shopflow.llm.token_counts import with_token_counts
 from shopflow.llm.token_files import read_token_files, write_token_files
 from shopflow.sources.tables import table_path
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones know; texts without any letter go."""
     return drop_unknown_language(docs, labelled_sample(docs.filter(~held_out(4))))
@@ -38,12 +43,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources: every document stays, those of small sources may come twice."""
-    return mix_sources(spark, docs, words()).select(docs.columns)
+    counted = with_token_counts(spark, docs, _tokenizer(), keep_text=True)
+    return mix_sources(spark, counted, F.col("n_tokens")).select(docs.columns)
 
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the documents' token ids and return each one's place in the files."""
-    files = write_token_files(spark, docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    files = write_token_files(spark, docs, _tokenizer())
     return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 

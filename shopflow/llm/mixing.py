@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.inputs import read_documents
+from shopflow.llm.token_counts import with_token_counts
 
 REPEATS = 2.0  # passes over the most repeated source while the least repeated one is seen once
 BLOCK_TOKENS = 1 << 20
@@ -116,13 +117,7 @@ def mix_sources(
     )
 
 
-def words(text_col: str = "text") -> Column:
-    """A quick count of words: spaces plus one."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
-
-
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every draw of every document in a mix that repeats no source more than twice as often as another."""
-    docs = read_documents(spark, folder).select("doc_id", "source", words().alias("n_words"))
-    return mix_sources(spark, docs, F.col("n_words"))
+    docs = with_token_counts(spark, read_documents(spark, folder).select("doc_id", "source", "text"))
+    return mix_sources(spark, docs, F.col("n_tokens"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.inputs import keep, read_documents
-from shopflow.llm.mixing import words
+from shopflow.llm.token_counts import with_token_counts
 
 SHARDS = 40
 PARCELS = 1024  # parcels to a shard, on average
@@ -86,7 +86,7 @@ def assign_shards(
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard and slot of every document; shards are even in bytes, words and rows, and equal texts
+    """Shard and slot of every document; shards are even in bytes, tokens and rows, and equal texts
     share one."""
     text = F.coalesce("text", F.lit(""))
     sized = read_documents(spark, folder).select(
@@ -94,9 +94,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("text_hash"),
-        words().alias("words"),
+        "text",
     )
-    placed = assign_shards(spark, sized, "text_hash", "doc_id", ["size", "words"])
+    placed = assign_shards(spark, with_token_counts(spark, sized), "text_hash", "doc_id", ["size", "n_tokens"])
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

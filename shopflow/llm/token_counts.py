@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.inputs import read_documents
+from shopflow.llm.inputs import keep, read_documents
 
 LIMIT = 4096  # tokens of the longest text that fits a context window
 SPACE = "▁"  # how the pieces write a space
@@ -107,6 +107,23 @@ def token_prefixes(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     return source.mapInArrow(_tables(tokenizer), schema).withColumnRenamed("id", id_col)
 
 
+def with_token_counts(
+    spark: SparkSession, rows: DataFrame, tokenizer: str | None = None, text_col: str = "text", keep_text: bool = False
+) -> DataFrame:
+    """``rows`` with ``n_tokens``, the exact number of tokens of their text; without the text, unless it is
+    to be kept. Written once, as encoding costs more than reading."""
+    carried = [c for c in rows.columns if keep_text or c != text_col]
+    # Plain names inside, for columns may be called anything.
+    row = F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(carried)])
+    counted = token_prefixes(rows.select(row.alias("row"), F.col(text_col).alias("text")), tokenizer or default_tokenizer(), "row")
+    named = counted.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(carried)], "n_tokens")
+    return keep(named, spark, "token-counts")
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def bytes_within(budget: int) -> Column:
     """Of a row of ``token_prefixes``: the longest stored prefix, in bytes, of at most ``budget`` tokens."""
     fitting = F.size(F.filter("prefix_tokens", lambda n: n <= budget))
@@ -115,6 +132,5 @@ def bytes_within(budget: int) -> Column:
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it is too long for the context window."""
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    counted = token_prefixes(read_documents(spark, folder), tokenizer)
+    counted = token_prefixes(read_documents(spark, folder), tokenizer or default_tokenizer())
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > LIMIT).alias("over_limit"))

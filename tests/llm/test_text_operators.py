@@ -167,9 +167,23 @@ def test_mix_reaches_its_weights_and_keeps_every_document(spark, docs, none):
         assert abs(len(own) / len(drawn) - own.mix_weight.iloc[0]) < 0.01, source
     first = drawn[drawn.mix_block == 0]
     assert abs((first.source == "small").mean() - (drawn.source == "small").mean()) < 0.05
-    mixed = mixing.mix_sources(spark, docs, mixing.words())
+    mixed = mixing.mix_sources(spark, token_counts.with_token_counts(spark, docs), F.col("n_tokens"))
     assert mixed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
-    assert mixing.mix_sources(spark, none, mixing.words()).count() == 0
+    assert mixing.mix_sources(spark, token_counts.with_token_counts(spark, none), F.col("n_tokens")).count() == 0
+
+
+def test_sources_without_spaces_have_their_full_share(spark, tmp_path):
+    import corpus_pipeline
+
+    rows = [(i, "漢字仮名交じり文の例" * 20 if i % 2 else "one two three four " * 50, "ab"[i % 2]) for i in range(40)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts.write.parquet(str(tmp_path / "documents.parquet"))
+    drawn = mixing.document_mix(spark, str(tmp_path)).toPandas()
+    # The source without spaces has more tokens, so it is the other one that is repeated.
+    assert (drawn.source == "b").sum() == 20 < (drawn.source == "a").sum()
+    mixed = corpus_pipeline.mixed_sources(spark, texts, str(tmp_path))
+    assert mixed.columns == texts.columns and mixed.distinct().count() == 40
+    assert shards.document_shards(spark, str(tmp_path)).count() == 40
 
 
 def test_archive_round_trip_and_lookup(spark):
