@@ -27,8 +27,8 @@ def _tokenizer() -> str:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones know; texts without any letter go."""
-    return drop_unknown_language(docs, labelled_sample(docs.filter(~held_out(4))))
+    """Keep documents in a language that the labelled ones know; noise and texts without any letter go."""
+    return drop_unknown_language(docs, labelled_sample(docs.filter(~held_out(4))), others=labelled_sample(docs.filter(held_out(4))))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ UNKNOWN = "und"  # of texts without any letter
 # The labelled text that a language is learned from: so many documents, so many bytes of each.
 SAMPLE_TEXTS = 128
 SAMPLE_BYTES = 400
+# A text that needs so many times the bits of typical known text is in none of the learned languages.
+FOREIGN = 2.0
 SEGMENT = 256  # bytes parsed in one go; a longer text is parsed as several such parts
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -137,15 +139,20 @@ class CrossParser:
         return (total * self.pointer_bits[:, None] / np.maximum(sizes, 1)).T
 
 
-def _predictor(sample: tuple[tuple[str, bytes], ...], keep_text: bool = False):
+def _predictor(sample: tuple[tuple[str, bytes], ...], keep_text: bool = False, typical: tuple[bytes, ...] = ()):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = held(("parser", sample), lambda: CrossParser(dict(sample)))
+        most = np.inf
+        if typical and parser.languages:
+            most = FOREIGN * float(np.median(parser.bits_per_byte(list(typical)).min(axis=1)))
         for batch in batches:
             languages, scores = [], []
             for _, texts in text_groups(batch):
                 bits = parser.bits_per_byte(texts) if parser.languages else np.zeros((len(texts), 0))
                 for text, own in zip(texts, bits, strict=True):
-                    if not len(own) or not _LETTER.search(text.decode()):
+                    # One phrase is free, for even a short known word takes a whole one.
+                    foreign = len(own) and (own.min() - most) * len(text) > parser.pointer_bits.max()
+                    if not len(own) or foreign or not _LETTER.search(text.decode()):
                         languages.append(UNKNOWN)
                         scores.append(0.0)
                         continue
@@ -175,16 +182,21 @@ def predict_languages(docs: DataFrame, sample: dict[str, bytes], id_col: str = "
     return found.withColumnRenamed("id", id_col)
 
 
-def drop_unknown_language(docs: DataFrame, sample: dict[str, bytes], text_col: str = "text") -> DataFrame:
+def drop_unknown_language(
+    docs: DataFrame, sample: dict[str, bytes], text_col: str = "text", others: dict[str, bytes] | None = None
+) -> DataFrame:
     """The rows of ``docs`` whose text is in a learned language, with all their columns.
 
-    Texts that are null or have no letter go. So does every row if nothing was learned.
+    Texts that are null or have no letter go. So does every row if nothing was learned. ``others`` is
+    labelled text that was not learned from. It shows how well known text fits; texts that fit far worse
+    go too, such as random letters or a language of another family. Without it they stay.
     """
+    typical = tuple(t[i : i + SAMPLE_BYTES] for t in (others or {}).values() for i in range(0, len(t), SAMPLE_BYTES))
     names = ["text" if c == text_col else f"c{i}" for i, c in enumerate(docs.columns)]
     carried = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names, strict=True)])
     fields = ", ".join(f"{n} {carried.schema[n].dataType.simpleString()}" for n in names)
     learned = tuple(sorted(sample.items()))
-    predicted = carried.mapInArrow(_predictor(learned, keep_text=True), f"{fields}, lang_pred string, score double")
+    predicted = carried.mapInArrow(_predictor(learned, keep_text=True, typical=typical), f"{fields}, lang_pred string, score double")
     kept = predicted.filter(F.col("lang_pred") != UNKNOWN)
     return kept.select(*[F.col(n).alias(c) for c, n in zip(docs.columns, names, strict=True)])
 

@@ -265,6 +265,20 @@ def test_languages_of_held_out_texts(spark, docs, none):
     assert language.predict_languages(none, language.labelled_sample(none)).count() == 0
 
 
+def test_pipeline_drops_noise_and_unlearned_languages(spark):
+    import corpus_pipeline
+
+    parts = {"aa": ["tion", "ing", "the", "er"], "bb": ["eux", "oi", "que", "ère"]}
+    rows = []
+    for i in range(300):
+        rng, lang = random.Random(i), sorted(parts)[i % 2]
+        rows.append((i, lang, " ".join("".join(rng.choices(parts[lang], k=rng.randint(1, 4))) for _ in range(rng.choice([1, 5, 30])))))
+    rows += [(1000 + i, None, "".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz ", k=300))) for i in range(20)]
+    rows.append((2000, None, "Это предложение на языке, которого никто не учил."))
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == set(range(300))
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(3000, 16))
