@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from shopflow.ml import evaluation, selection, sgd, trees
 from shopflow.ml import features as feat
 from shopflow.sources import page_tsv, tables
+from shopflow.sources.runs import open_run, publish, published
 from shopflow.sources.storage import (
     input_fingerprint,
     materialize,
     new_run_dir,
     output_dir,
-    path_exists,
+    scratch_dir,
     shared_dir,
     write_table,
 )
@@ -172,7 +173,7 @@ FROM e JOIN s USING (p) GROUP BY line_id
 
 def _field_names(spark: SparkSession, folder: str) -> DataFrame:
     names = page_tsv.header_field_names(tables.page_train_lines(spark, folder))
-    rows = [(i, names[i] if i < len(names) else None) for i in range(page_tsv.FIRST_NUMERIC, page_tsv.FIRST_NUMERIC + page_tsv.NUMERIC_COUNT)]
+    rows = [(i, names[i] if i < len(names) else None) for i in page_tsv.NUMERIC_FIELDS]
     return spark.createDataFrame(rows, "field_no int, field_name string")
 
 
@@ -300,20 +301,15 @@ def logistic_lbfgs(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- model selection
 
 
-def _model_home(spark: SparkSession, folder: str) -> str:
-    """Where selection results for these inputs are saved, keyed by an input fingerprint."""
-    fp = input_fingerprint(spark, [tables.table_path(folder, "page_train_tsv")])
-    return f"{shared_dir(spark)}/shopflow/models/{fp}"
-
-
 def tree_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """32 single trees (impurity x depth x bins) ranked on validation AUC."""
     prepared = selection.prepare(labeled_records(spark, folder), scaled=False)
     try:
-        rows, best = selection.run_grid(prepared, selection.make_tree, selection.TREE_GRID)
+        with scratch_dir(spark, "tree_grid") as scratch:
+            rows, best = selection.run_grid(prepared, selection.make_tree, selection.TREE_GRID, scratch)
     finally:
         prepared.release()
-    return selection.leaderboard(spark, rows, selection.TREE_PARAMS, best.candidate)
+    return selection.leaderboard(spark, rows, selection.TREE_PARAMS, best)
 
 
 def _quarantine(spark: SparkSession, folder: str, path: str) -> None:
@@ -329,87 +325,88 @@ def _test_report(pred_test: DataFrame) -> tuple[float | None, float | None]:
 REPORT_SCHEMA = "family string, best_candidate int, validation_auc_score double, test_auc_hard double, test_auc_score double"
 
 
-# Forests fitted at the same time. Besides these, the driver keeps only the best one so far.
+# Forests fitted at the same time. The driver holds twice as many, and the best one so far.
 FORESTS_AT_ONCE = 8
 
 
-def run_forest_selection(spark: SparkSession, folder: str, home: str, grid=selection.FOREST_GRID) -> None:
-    """Grid-search forests and save best model, dictionary, leaderboard and test report under ``home``.
+def run_forest_selection(spark: SparkSession, folder: str, run: str, grid=selection.FOREST_GRID) -> None:
+    """Grid-search forests; save the best model, the dictionary, leaderboard and test report below ``run``.
 
-    The report is written last: it marks the selection as finished.
+    Called again with the same ``run``, it fits only the forests that an interrupted call had not.
     """
-    _quarantine(spark, folder, f"{home}/forest/rejects")
+    _quarantine(spark, folder, f"{run}/rejects")
     prepared = selection.prepare(labeled_records(spark, folder), scaled=False)
     try:
-        rows, best = selection.run_grid(prepared, selection.make_forest, grid, parallelism=FORESTS_AT_ONCE)
-        best.model.write().overwrite().save(f"{home}/forest/model")
-        prepared.dictionary.write().overwrite().save(f"{home}/forest/dictionary")
-        board = selection.leaderboard(spark, rows, selection.FOREST_PARAMS, best.candidate)
-        write_table(board, f"{home}/forest/leaderboard")
-        test_hard, test_soft = _test_report(trees.predict(best.model, prepared.part("test")))
-        val_soft = next(r[-2] for r in rows if r[0] == best.candidate)
-        report = spark.createDataFrame([("forest", best.candidate, val_soft, test_hard, test_soft)], REPORT_SCHEMA)
-        write_table(report, f"{home}/forest/test_report")
+        prepared.dictionary.write().overwrite().save(f"{run}/dictionary")
+        rows, best = selection.run_grid(prepared, selection.make_forest, grid, run, parallelism=FORESTS_AT_ONCE)
+        write_table(selection.leaderboard(spark, rows, selection.FOREST_PARAMS, best), f"{run}/leaderboard")
+        model = RandomForestClassificationModel.load(selection.model_path(run, best))
+        test_hard, test_soft = _test_report(trees.predict(model, prepared.part("test")))
+        report = spark.createDataFrame([("forest", best, rows[best - 1][-2], test_hard, test_soft)], REPORT_SCHEMA)
+        write_table(report, f"{run}/test_report")
     finally:
         prepared.release()
 
 
-def run_logistic_selection(spark: SparkSession, folder: str, home: str) -> None:
+def run_logistic_selection(spark: SparkSession, folder: str, run: str) -> None:
     """Grid-search SGD logistic models; save leaderboard, test report, weights, dictionary, scaler."""
-    _quarantine(spark, folder, f"{home}/logistic/rejects")
+    _quarantine(spark, folder, f"{run}/rejects")
     prepared = selection.prepare(labeled_records(spark, folder), scaled=True)
     try:
         rows, best, _ = selection.run_logistic_grid(prepared, selection.LOGISTIC_GRID)
-        board = selection.leaderboard(spark, rows, selection.LOGISTIC_PARAMS, best.candidate)
-        write_table(board, f"{home}/logistic/leaderboard")
-        pred = sgd.score(prepared.part("test"), best.model)
-        test_hard, test_soft = _test_report(pred)
-        val_soft = next(r[-2] for r in rows if r[0] == best.candidate)
+        write_table(_weights_frame(spark, best.model), f"{run}/weights")
+        prepared.dictionary.write().overwrite().save(f"{run}/dictionary")
+        prepared.scaler.write().overwrite().save(f"{run}/scaler")
+        write_table(selection.leaderboard(spark, rows, selection.LOGISTIC_PARAMS, best.candidate), f"{run}/leaderboard")
+        test_hard, test_soft = _test_report(sgd.score(prepared.part("test"), best.model))
+        val_soft = rows[best.candidate - 1][-2]
         report = spark.createDataFrame([("logistic", best.candidate, val_soft, test_hard, test_soft)], REPORT_SCHEMA)
-        write_table(report, f"{home}/logistic/test_report")
-        write_table(_weights_frame(spark, best.model), f"{home}/logistic/weights")
-        prepared.dictionary.write().overwrite().save(f"{home}/logistic/dictionary")
-        prepared.scaler.write().overwrite().save(f"{home}/logistic/scaler")
+        write_table(report, f"{run}/test_report")
     finally:
         prepared.release()
 
 
-def _selection_home(spark: SparkSession, folder: str, family: str, rerun: bool) -> str:
-    home = _model_home(spark, folder)
-    done = path_exists(spark, f"{home}/{family}/test_report/_SUCCESS") and path_exists(
-        spark, f"{home}/{family}/leaderboard/_SUCCESS"
-    )
-    if rerun or not done:
-        (run_forest_selection if family == "forest" else run_logistic_selection)(spark, folder, home)
-    return home
+SELECTIONS = {"forest": run_forest_selection, "logistic": run_logistic_selection}
+
+
+def selected(spark: SparkSession, folder: str, family: str, rerun: bool = False) -> str:
+    """The folder of the finished selection for these inputs, which is only run if there is none yet or
+    ``rerun`` asks for it. A replaced selection stays in use until the new one is complete."""
+    inputs = input_fingerprint(spark, [tables.table_path(folder, "page_train_tsv")])
+    home = f"{shared_dir(spark)}/shopflow/models/{inputs}/{family}"
+    run = None if rerun else published(spark, home)
+    if run is None:
+        run = open_run(spark, home)
+        SELECTIONS[family](spark, folder, run)
+        publish(spark, home, run)
+    return run
+
+
+def _best_forest(spark: SparkSession, run: str) -> tuple[RandomForestClassificationModel, StringIndexerModel]:
+    """The saved best forest of a selection, with its category dictionary."""
+    best = spark.read.parquet(f"{run}/leaderboard").where("is_best").first()["candidate"]
+    return RandomForestClassificationModel.load(selection.model_path(run, best)), StringIndexerModel.load(f"{run}/dictionary")
 
 
 def forest_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     """128 random forests, each fitted on its own, ranked on validation AUC; the best is saved."""
-    home = _selection_home(spark, folder, "forest", rerun=True)
-    return spark.read.parquet(f"{home}/forest/leaderboard")
+    return spark.read.parquet(f"{selected(spark, folder, 'forest', rerun=True)}/leaderboard")
 
 
 def logistic_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     """150 SGD logistic models ranked on validation AUC; the best is saved with its feature steps."""
-    home = _selection_home(spark, folder, "logistic", rerun=True)
-    return spark.read.parquet(f"{home}/logistic/leaderboard")
+    return spark.read.parquet(f"{selected(spark, folder, 'logistic', rerun=True)}/leaderboard")
 
 
 def model_test_report(spark: SparkSession, folder: str) -> DataFrame:
     """Settings and test-part AUC of the chosen forest and logistic models (reusing saved selections)."""
-    home = _selection_home(spark, folder, "forest", rerun=False)
-    _selection_home(spark, folder, "logistic", rerun=False)
-    return spark.read.parquet(f"{home}/forest/test_report").unionByName(
-        spark.read.parquet(f"{home}/logistic/test_report")
-    )
+    forest, logistic = (spark.read.parquet(f"{selected(spark, folder, f)}/test_report") for f in ("forest", "logistic"))
+    return forest.unionByName(logistic)
 
 
 def page_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score unlabeled pages with the saved best forest and name the predicted classes."""
-    home = _selection_home(spark, folder, "forest", rerun=False)
-    model = RandomForestClassificationModel.load(f"{home}/forest/model")
-    dictionary = StringIndexerModel.load(f"{home}/forest/dictionary")
+    model, dictionary = _best_forest(spark, selected(spark, folder, "forest"))
     run = output_dir(
         spark, "page_scoring", [tables.table_path(folder, "page_test_tsv"), tables.table_path(folder, "page_train_tsv")]
     )
@@ -426,3 +423,18 @@ def page_scoring(spark: SparkSession, folder: str) -> DataFrame:
     )
     return materialize(out, spark, f"{run}/predictions")
 
+
+def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each position of the feature vector contributes to the saved best forest.
+
+    A position's importance is its share of the impurity decrease of a tree's splits, averaged over the
+    trees. One row per position: the categories of the training part, the slot for unseen ones, then
+    the numeric fields under their names in the header.
+    """
+    model, dictionary = _best_forest(spark, selected(spark, folder, "forest"))
+    names = page_tsv.header_field_names(tables.page_train_lines(spark, folder))
+    numeric = [names[i] if i < len(names) else None for i in page_tsv.NUMERIC_FIELDS]
+    categories = [*dictionary.labelsArray[0], None]
+    positions = [("category", c) for c in categories] + [(name, None) for name in numeric]
+    rows = [(i, *p, float(x)) for i, (p, x) in enumerate(zip(positions, model.featureImportances.toArray(), strict=True))]
+    return spark.createDataFrame(rows, "feature_index int, feature string, category string, importance double")

@@ -20,6 +20,7 @@ LABELED_FIELDS = 27
 UNLABELED_FIELDS = 26
 FIRST_NUMERIC = 4
 NUMERIC_COUNT = 22
+NUMERIC_FIELDS = range(FIRST_NUMERIC, FIRST_NUMERIC + NUMERIC_COUNT)
 LABEL_FIELD = 26
 # A decimal number with optional sign, fraction and exponent; spaces around are allowed.
 DECIMAL_TEXT = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
@@ -84,11 +85,9 @@ def rejects(parsed: DataFrame) -> DataFrame:
 
 
 def header_field_names(lines: DataFrame) -> list[str]:
-    """Field names from the header of the first file (by name): one small lookup."""
-    first = (
-        lines.where(F.col("line_no") == 1)
-        .orderBy("file_name")
-        .select(clean_line(F.col("line")).alias("h"))
-        .first()
-    )
-    return first["h"].split("\t") if first else []
+    """Field names from the header of the first file (by name), which is its line of the smallest number."""
+    first = lines.select("file_name", "line_no").orderBy("file_name", "line_no").first()
+    if first is None:
+        return []
+    header = lines.where((F.col("file_name") == first["file_name"]) & (F.col("line_no") == first["line_no"]))
+    return header.agg(F.min(clean_line(F.col("line")))).first()[0].split("\t")

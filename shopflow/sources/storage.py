@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -54,23 +57,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh folder for the intermediate tables of one run, removed with all it holds at the end.
+
+    Whatever is to outlast the run must be written elsewhere before the block ends.
+    """
+    path = new_run_dir(spark, job)
+    try:
+        yield path
+    finally:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of the inputs' locations, total sizes and modification times.
+    """A short digest of the inputs' files: where they lie, their sizes and modification times.
 
     Saved models and reports are stored under this digest, so they are reused only while their
-    inputs are unchanged.
+    inputs are unchanged. Only the list of files is read, not what they hold.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for p in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hpath.getFileSystem(conf)
-        qualified = fs.makeQualified(hpath)
-        status = fs.getFileStatus(qualified)
-        size = fs.getContentSummary(qualified).getLength()
-        parts.append(f"{qualified.toString()}|{size}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    digest = files.agg(
+        F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", F.col("modificationTime").cast("double")))
+    ).first()
+    return hashlib.sha1(repr((sorted(paths), *digest)).encode()).hexdigest()[:16]
 
 
 def output_dir(spark: SparkSession, job: str, inputs: list[str]) -> str:

@@ -7,6 +7,7 @@ from shopflow.ml import evaluation, selection
 from shopflow.operators.baskets import baskets_as_written
 from shopflow.plans import pages, recommend, streams
 from shopflow.sources import behavior_csv, page_tsv, tables
+from shopflow.sources.runs import open_run, publish, published
 
 
 @pytest.fixture(scope="module")
@@ -66,12 +67,81 @@ def test_neighborhood_of_a_given_item(spark, sf001):
     assert users and users == {r["user_id"] for r in rows if r["item_id"] == item}
 
 
-def test_small_forest_selection_is_saved_whole(spark, sf001, tmp_path):
-    home = str(tmp_path)
-    pages.run_forest_selection(spark, sf001, home, grid=[("gini", 3, 5, 5), ("gini", 3, 5, 9), ("entropy", 4, 5, 5)])
-    board = spark.read.parquet(f"{home}/forest/leaderboard").collect()
+SMALL_GRID = [("gini", 3, 5, 5), ("gini", 3, 5, 9), ("entropy", 4, 5, 5)]
+
+
+@pytest.fixture(scope="module")
+def small_forests():
+    """The forest selection with three candidates instead of the whole grid."""
+    whole = pages.SELECTIONS["forest"]
+    pages.SELECTIONS["forest"] = lambda *a: whole(*a, grid=SMALL_GRID)
+    yield
+    pages.SELECTIONS["forest"] = whole
+
+
+def test_small_forest_selection_is_saved_whole(spark, sf001, small_forests):
+    board = pages.forest_model_selection(spark, sf001).collect()
     best = next(r for r in board if r["is_best"])
     assert len(board) == 3 and best["auc_hard"] == max(r["auc_hard"] for r in board)
-    model = pages.RandomForestClassificationModel.load(f"{home}/forest/model")
+    model, _ = pages._best_forest(spark, pages.selected(spark, sf001, "forest"))
     assert model.getNumTrees == best["num_trees"]
     assert selection.make_forest(("gini", 3, 5, 5)).getSeed() != selection.make_forest(("gini", 3, 5, 9)).getSeed()
+
+
+def test_saved_forest_scores_and_explains_pages(spark, sf001, small_forests):
+    report = {r["family"]: r for r in pages.model_test_report(spark, sf001).collect()}
+    assert set(report) == {"forest", "logistic"} and report["forest"]["best_candidate"] in (1, 2, 3)
+    run = pages.selected(spark, sf001, "forest")
+    scored = pages.page_scoring(spark, sf001).collect()
+    assert len(scored) == pages.unlabeled_tsv_scan(spark, sf001).count()
+    assert {(r["prediction"], r["class_name"]) for r in scored} <= {(0, "ephemeral"), (1, "evergreen")}
+    shares = pages.forest_feature_importance(spark, sf001).orderBy("feature_index").collect()
+    categories = [r["category"] for r in shares if r["feature"] == "category"]
+    assert [r["feature_index"] for r in shares] == list(range(len(categories) + 22))
+    assert categories[:-1] == sorted(categories[:-1]) and categories[-1] is None
+    assert shares[len(categories) - 1]["importance"] == 0 and shares[len(categories)]["feature"] == "category_score"
+    assert all(r["importance"] >= 0 for r in shares) and sum(r["importance"] for r in shares) == pytest.approx(1)
+    assert pages.selected(spark, sf001, "forest") == run  # none of them fitted the forests again
+
+
+def test_interrupted_grid_goes_on_after_its_last_batch(spark, sf001, tmp_path):
+    prepared = selection.prepare(pages.labeled_records(spark, sf001), scaled=False)
+    fitted = []
+
+    def make(params):
+        if len(fitted) == 3:
+            raise RuntimeError("stopped")
+        fitted.append(params)
+        return selection.make_forest(params)
+
+    with pytest.raises(RuntimeError):
+        selection.run_grid(prepared, make, [*SMALL_GRID, ("gini", 4, 5, 7)], str(tmp_path), parallelism=1)
+    assert fitted == SMALL_GRID
+    fitted.clear()
+    rows, best = selection.run_grid(prepared, make, [*SMALL_GRID, ("gini", 4, 5, 7)], str(tmp_path), parallelism=1)
+    assert len(fitted) == 2 and [r[0] for r in rows] == [1, 2, 3, 4]
+    assert max(rows, key=lambda r: (r[-3], -r[0]))[0] == best
+    prepared.release()
+
+
+def test_an_unfinished_run_is_taken_up_and_published_last(spark, tmp_path):
+    home = str(tmp_path)
+    first = open_run(spark, home)
+    assert published(spark, home) is None and open_run(spark, home) == first
+    publish(spark, home, first)
+    second = open_run(spark, home)
+    assert second != first and published(spark, home) == first
+
+
+@pytest.mark.parametrize("size", [1, 3, 100])
+def test_auc_does_not_depend_on_how_scores_are_cut_into_ranges(spark, size):
+    scored = [(round((i * 37 % 101) / 50, 2), float(i * 7 % 5 > 2)) for i in range(300)]
+    df = spark.createDataFrame(scored, "score double, label double").withColumn("g", F.lit(0))
+    wins = [(p > n) + (p == n) / 2 for p, a in scored if a for n, b in scored if not b]
+    got = evaluation.auc_by_group(df, ["g"], scores_per_range=size).first()["auc"]
+    assert got == pytest.approx(sum(wins) / len(wins), rel=1e-12)
+
+
+def test_header_names_come_from_the_smallest_line_number(spark):
+    rows = [(1, "b", 1, "x\ty"), (2, "a", 7, "later"), (3, "a", 0, '"url"\t"page_id"\r')]
+    assert page_tsv.header_field_names(spark.createDataFrame(rows, tables.RAW_LINES_SCHEMA)) == ["url", "page_id"]
