@@ -11,6 +11,8 @@ exactly as written.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,10 +51,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).withColumn("_behavior", F.get(F.col("_fields"), BEHAVIOR_FIELD))
 
 
-def accepted_actions(parsed: DataFrame) -> DataFrame:
-    """Typed behavior rows of the accepted lines."""
+def accepted_actions(parsed: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
+    """Typed behavior rows of the accepted lines, after the line's columns in ``keep``."""
     return parsed.where(F.col("reason").isNull()).select(
-        "line_id",
+        *keep,
         F.col("_user_id").alias("user_id"),
         F.col("_item_id").alias("item_id"),
         F.col("_category_id").alias("category_id"),

@@ -14,18 +14,23 @@ from shopflow.functions.columns import hash_uniform
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path`` with its file and 1-based line number.
+    """Every line of the text files under ``path`` with its file's name and 1-based line number.
 
-    Line numbers follow the reader's order within each file: a file is split into consecutive
-    blocks and ids grow along them. The numbering window is per file, so one task holds one file.
+    Only a newline ends a line. A large file is read in splits by many tasks: within a split, lines are
+    numbered as they are read, and a small table with one row per split adds the lines of the file's
+    earlier splits. No task ever holds a whole file.
     """
-    raw = spark.read.text(path).select(
+    split = ["file_name", "_start"]
+    raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    w = Window.partitionBy("file_name").orderBy("_pos")
-    numbered = raw.withColumn("line_no", F.row_number().over(w).cast("long"))
+    sizes = raw.groupBy(*split).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*split, (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    numbered = raw.join(offsets, split).withColumn("line_no", F.col("_pos") + F.col("_offset"))
     return numbered.select(
         F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "line_no", "line"
     )

@@ -13,6 +13,8 @@ name; all checks are built-in expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,14 +63,15 @@ def parse_lines(lines: DataFrame, labeled: bool) -> DataFrame:
     return parsed.withColumn("reason", F.when(~F.col("is_header"), reason))
 
 
-def records(parsed: DataFrame, labeled: bool) -> DataFrame:
-    """Accepted records: ``line_id, url, page_id, category, numeric`` (NULL where '?') and ``label``."""
+def records(parsed: DataFrame, labeled: bool, keep: Sequence[str] = ("line_id",)) -> DataFrame:
+    """Accepted records: the line's columns in ``keep``, ``url, page_id, category, numeric`` (NULL where '?')
+    and ``label``."""
     f = F.col("_fields")
     numeric = F.transform(
         _numeric_fields(f), lambda x: F.when(x == F.lit(MISSING), F.lit(None)).otherwise(F.trim(x).cast("double"))
     )
     cols = [
-        "line_id",
+        *keep,
         F.get(f, 0).alias("url"),
         F.get(f, 1).alias("page_id"),
         F.get(f, 3).alias("category"),
