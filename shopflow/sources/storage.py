@@ -67,8 +67,13 @@ def scratch_dir(spark: SparkSession, job: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        remove_folder(spark, path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run has made itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
