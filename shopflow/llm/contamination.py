@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.inputs import keep, read_documents
+from shopflow.llm.inputs import keep, read_documents, settle
 from shopflow.sources.tables import table_path
 
 SHINGLE = 5
@@ -88,8 +88,12 @@ def benchmark_passages(
     windows = positions.join(posted, "h").select("row_key", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("start"), "size")
     windows = keep(windows.distinct(), spark, "benchmark-windows")
 
+    # The few texts with a window are picked out first. Their keys are a table of their own, so Spark knows
+    # its size and sends it to the texts, rather than all texts to it, for as long as it is small.
+    found = keep(windows.select("row_key").distinct(), spark, "benchmark-texts")
+    texts = source.select("row_key", "text").join(found, "row_key", "left_semi").dropDuplicates(["row_key"])
     hit = windows.groupBy("row_key").agg(F.collect_set(F.struct("start", "size")).alias("windows"))
-    texts = source.join(hit, "row_key").dropDuplicates(["row_key"]).select("row_key", "windows", "text")
+    texts = texts.join(hit, "row_key")
     placed = _with_shingles(texts, "text").select("row_key", "shingles", F.explode("windows").alias("w"))
     window = placed.select("row_key", "w.start", "w.size", F.slice("shingles", F.col("w.start") + 1, F.col("w.size")).alias("shingles"))
     window = keep(window, spark, "benchmark-windows")
@@ -138,11 +142,14 @@ def benchmark_passages(
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage, with all their columns."""
-    found = benchmark_passages(spark, docs, items, id_col=text_col, text_col=text_col)
-    keyed = docs.withColumn("passage_key", F.xxhash64(text_col))
-    clean = keyed.join(found.select(F.col("row_key").alias("passage_key")).distinct(), "passage_key", "left_anti")
-    return clean.select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The rows of ``docs`` that hold no benchmark passage, with all their columns, whatever their names."""
+
+    def found() -> DataFrame:
+        passages = benchmark_passages(spark, docs, items, id_col=text_col, text_col=text_col)
+        return passages.select(F.col("row_key").alias("key")).distinct()
+
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64(text_col).alias("key"))
+    return keyed.join(settle(spark, "contaminated", found), "key", "left_anti").select("row.*")
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
