@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.sources.storage import materialize, new_run_dir
+from shopflow.sources.storage import materialize, new_run_dir, remove_folder
 from shopflow.sources.tables import table_path
 
 
@@ -24,10 +24,35 @@ def held_out(modulus: int, remainder: int = 2, key: str = "doc_id") -> Column:
     return F.coalesce(fold == remainder, F.lit(False))
 
 
-def keep(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
+_PASSING: list[list[str]] = []  # the tables written inside each open call of settle
+
+
+def keep(df: DataFrame, spark: SparkSession, job: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` once to a fresh table in the cluster's shared folder and read it back, so later
-    steps neither recompute it nor depend on any one executor."""
-    return materialize(df, spark, new_run_dir(spark, job))
+    steps neither recompute it nor depend on any one executor. Inside ``settle`` the table only lasts until
+    the result is written, unless it is ``lasting``."""
+    path = new_run_dir(spark, job)
+    if _PASSING and not lasting:
+        _PASSING[-1].append(path)
+    return materialize(df, spark, path)
+
+
+def settle(spark: SparkSession, job: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of ``make()`` in a table of their own, without the tables that led to it.
+
+    These are removed only once the result is written: until then, a lost executor's work is done again
+    from them.
+    """
+    _PASSING.append([])
+    path = new_run_dir(spark, job)
+    try:
+        result = materialize(make(), spark, path)
+    finally:
+        for passing in _PASSING.pop():
+            remove_folder(spark, passing)
+    if _PASSING:
+        _PASSING[-1].append(path)
+    return result
 
 
 _HELD: dict = {}

@@ -83,7 +83,9 @@ def mix_sources(
     Rows with equal keys are drawn alike. An empty table gives an empty result.
     """
     size = F.greatest(F.coalesce(tokens.cast("long"), F.lit(1)), F.lit(1))
-    keyed = docs.select("*", size.alias("_tokens"), F.xxhash64(F.col(source_col)).alias("_source"), F.xxhash64(*key_cols).alias("_key"))
+    # The caller's columns travel in one struct, so they may have any names.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
+    keyed = docs.select(row, size.alias("_tokens"), F.xxhash64(F.col(source_col)).alias("_source"), F.xxhash64(*key_cols).alias("_key"))
     sums = keyed.groupBy("_source").agg(F.sum("_tokens").alias("n")).limit(MOST_SOURCES + 1).collect()
     if len(sums) > MOST_SOURCES:
         raise ValueError(f"{source_col} has more than {MOST_SOURCES} values, too many to be sources")
@@ -109,7 +111,7 @@ def mix_sources(
     at = F.col("_before") + F.coalesce(F.sum("_tokens").over(within), F.lit(0))
     placed = drawn.join(bins, bin_cols).withColumn("_at", at).filter((F.col("mix_pass") == 0) | (F.col("_at") < F.col("_budget")))
     return placed.select(
-        *[F.col(f"`{c}`") for c in docs.columns],
+        "_row.*",
         "mix_weight",
         "mix_pass",
         F.floor(F.col("_at") / F.col("_per_block")).cast("long").alias("mix_block"),

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.components import connected_components
 from shopflow.llm.hashing import constants, mix, shingle_set, word_hashes
-from shopflow.llm.inputs import keep, read_documents, release
+from shopflow.llm.inputs import keep, read_documents, release, settle
 
 THRESHOLD = 85  # percent of the union that two sets must share, unless told otherwise
 VALUES = 48  # MinHash values in a signature, 16 bits each
@@ -310,22 +310,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = THRESHOLD
 ) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: one row of each group stays, with all its columns.
+    """The rows of ``docs`` without near duplicates: one row of each group stays, with all its columns,
+    whatever their names.
 
     Rows without any word are kept as they are, but for exact repeats of a row's id and text.
     """
-    groups = near_duplicate_groups(spark, docs, id_col, text_col, threshold)
-    kept = groups.filter("kept")
-    with_words = kept.filter("group_key is not null").groupBy("group_key").agg(F.min("row_key").alias("near_duplicate_key"))
-    without = kept.filter("group_key is null").select(F.col("row_key").alias("near_duplicate_key")).distinct()
-    chosen = with_words.select("near_duplicate_key").union(without)
-    keyed = docs.withColumn("near_duplicate_key", _row_key(id_col, text_col))
-    return (
-        keyed.join(chosen, "near_duplicate_key", "left_semi")
-        .dropDuplicates(["near_duplicate_key"])
-        .drop("near_duplicate_key")
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
-    )
+
+    def chosen() -> DataFrame:
+        kept = near_duplicate_groups(spark, docs, id_col, text_col, threshold).filter("kept")
+        with_words = kept.filter("group_key is not null").groupBy("group_key").agg(F.min("row_key").alias("key"))
+        return with_words.select("key").union(kept.filter("group_key is null").select("row_key").distinct())
+
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), _row_key(id_col, text_col).alias("key"))
+    return keyed.join(settle(spark, "near-duplicate-choice", chosen), "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

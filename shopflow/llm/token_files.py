@@ -154,7 +154,7 @@ def write_token_files(
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("tie"), F.col(text_col).alias("text"))
     ordered = source.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie")
     schema = "file string, first_id long, first_tie long, documents long, ids long"
-    files = keep(ordered.mapInArrow(_writer(folder, tokenizer, end_id), schema), spark, "token-files")
+    files = keep(ordered.mapInArrow(_writer(folder, tokenizer, end_id), schema), spark, "token-files", lasting=True)
     # One row per file, so the running total is taken here.
     rows = files.orderBy(F.asc_nulls_first("first_id"), "first_tie").select("file", "documents", "ids").collect()
     starts = np.cumsum([0] + [r["ids"] for r in rows]).tolist()

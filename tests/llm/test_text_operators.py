@@ -8,12 +8,13 @@ import hashlib
 import os
 import random
 import re
+import uuid
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopflow.llm import contamination, language, mixing, near_duplicates, shards, text_probability, token_counts, token_files
+from shopflow.llm import contamination, inputs, language, mixing, near_duplicates, shards, text_probability, token_counts, token_files
 from shopflow.llm import vector_search, web_archive
 from shopflow.llm.components import connected_components
 from shopflow.llm.elias_fano import EliasFano
@@ -340,3 +341,27 @@ def test_byte_model_is_a_distribution():
         packed = np.uint64(int.from_bytes(context, "big") << 8) | np.arange(256, dtype=np.uint64)
         total = (10 ** model.log10(packed)).sum()
         assert 1 - 2 / SYMBOLS < total <= 1 + 1e-5
+
+
+def test_filters_keep_columns_of_any_name(spark, docs):
+    names = ["passage_key", "near_duplicate_key", "key", "row", "_source", "_row", "_tokens"]
+    extra = docs.select("doc_id", "text", "source", *[F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in names])
+    items = spark.createDataFrame([(1, " ".join(sentence(12, 60)))], "item_id long, text string")
+    kept = [
+        contamination.drop_contaminated(spark, extra, items),
+        near_duplicates.drop_near_duplicates(spark, extra),
+        mixing.mix_sources(spark, extra, F.length("text")),
+    ]
+    for df in kept:
+        rows = df.where("doc_id is not null").collect()
+        assert rows and df.columns[: len(extra.columns)] == extra.columns
+        assert all(r[n] == f"{n} {r['doc_id']}" for r in rows for n in names)
+    assert kept[0].count() < extra.count()  # one text is the benchmark item
+
+
+def test_filters_leave_only_their_result_behind(spark, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "new_run_dir", lambda _, job: str(tmp_path / f"{job}-{uuid.uuid4().hex}"))
+    near_duplicates.drop_near_duplicates(spark, docs).count()
+    items = spark.createDataFrame([(1, " ".join(sentence(12, 60)))], "item_id long, text string")
+    contamination.drop_contaminated(spark, docs, items).count()
+    assert sorted(name.rsplit("-", 1)[0] for name in os.listdir(tmp_path)) == ["contaminated", "near-duplicate-choice"]
