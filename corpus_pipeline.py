@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.contamination import drop_contaminated
-from shopflow.llm.inputs import held_out, keep, read_documents
+from shopflow.llm.inputs import held_out, read_documents, settle
 from shopflow.llm.language import drop_unknown_language, labelled_sample
 from shopflow.llm.mixing import mix_sources
 from shopflow.llm.near_duplicates import drop_near_duplicates
@@ -63,8 +63,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all steps to the documents table, each one's result written before the next begins."""
-    docs = read_documents(spark, sf_dir)
-    for name, step in STAGES:
-        docs = keep(step(spark, docs, sf_dir), spark, name)
-    return docs
+    """Apply all steps to the documents table, each one's result written before the next begins.
+
+    Only the last result and the token files stay in the shared folder.
+    """
+
+    def places() -> DataFrame:
+        docs = read_documents(spark, sf_dir)
+        for name, step in STAGES[:-1]:
+            docs = settle(spark, name, lambda: step(spark, docs, sf_dir))
+        return STAGES[-1][1](spark, docs, sf_dir)
+
+    return settle(spark, STAGES[-1][0], places)
