@@ -129,10 +129,12 @@ def source_divergence(spark: SparkSession, docs: DataFrame) -> DataFrame:
     both = (
         used.select("lang", "term", "source", "n")
         .join(used.select("lang", "term", F.col("source").alias("item"), F.col("n").alias("m")), ["lang", "term"])
-        .where("source != item")
+        .where("source < item")  # the other way round is read off the sums
         .groupBy("lang", "source", "item", "n", "m")
         .agg(F.count(F.lit(1)).alias("k"))
     )
+    ways = "named_struct('source', source, 'item', item, 'n', n, 'm', m), named_struct('source', item, 'item', source, 'n', m, 'm', n)"
+    both = both.selectExpr("lang", "k", f"inline(array({ways}))")
     moves = ("n", "m", "k"), ("n", "0L", "-k"), ("0L", "m", "-k"), ("0L", "0L", "k")
     moves = ", ".join(f"named_struct('n', {n}, 'm', {m}, 'k', {k})" for n, m, k in moves)
     moved = both.selectExpr("lang", "source", "item", f"inline(array({moves}))")
