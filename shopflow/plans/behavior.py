@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import behavior as ops
+from shopflow.operators import item_importance as importance_ops
+from shopflow.operators import revisit_survival
 from shopflow.sources import tables
-from shopflow.sources.storage import materialize, new_run_dir, output_dir, write_table
+from shopflow.sources.storage import materialize, new_run_dir, output_dir, scratch_dir, write_table
 
 # Valid rows of the log, shared by the DuckDB check queries below.
 VALID_ACTIONS_SQL = "SELECT * FROM user_actions WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL"
@@ -255,6 +257,37 @@ FROM c
 """
 
 
+def item_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the shoppers' movement between items flows through each item; all items sum to 1."""
+    run = output_dir(spark, "item_importance", [tables.table_path(folder, "user_actions")])
+    log = tables.user_actions(spark, folder)
+    with scratch_dir(spark, "item_importance") as scratch:
+        items = ops.valid_actions(log).groupBy("item_id").agg(F.count(F.lit(1)).alias("rows"))
+        items = materialize(items, spark, f"{scratch}/items")
+        transitions = materialize(ops.item_transitions(log), spark, f"{scratch}/transitions")
+        found = importance_ops.item_importance(spark, items, transitions, scratch)
+        return materialize(found, spark, f"{run}/importance")
+
+
+def revisit_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the purchases observed for 1 to 28 days, how many had no revisit until then."""
+    return revisit_survival.survival_curve(tables.user_actions(spark, folder))
+
+
+REVISIT_SURVIVAL_CURVE_SQL = f"""
+WITH v AS (SELECT * FROM ({VALID_ACTIONS_SQL}) x WHERE ts >= {ops.SPAN_START} AND ts < {ops.SPAN_END}),
+p AS (SELECT ts, min(ts) OVER (PARTITION BY user_id, item_id ORDER BY ts RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_ts,
+             behavior FROM v),
+c AS (SELECT d.day::INTEGER AS day,
+             count(*) FILTER (next_ts IS NULL OR next_ts > ts + 86400 * (d.day - 1)) AS at_risk,
+             count(*) FILTER (next_ts > ts + 86400 * (d.day - 1) AND next_ts <= ts + 86400 * d.day) AS revisited
+      FROM range(1, 29) d(day) JOIN p ON behavior = 'buy' AND ts + 86400 * d.day < {ops.SPAN_END} GROUP BY ALL)
+SELECT d.day::INTEGER AS day, coalesce(at_risk, 0) AS at_risk, coalesce(revisited, 0) AS revisited,
+       product(CASE WHEN at_risk > 0 THEN 1 - revisited / at_risk ELSE 1 END) OVER (ORDER BY d.day) AS survival
+FROM range(1, 29) d(day) LEFT JOIN c ON c.day = d.day
+"""
+
+
 def behavior_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and users per exact behavior value, through SQL over a registered view."""
     tables.user_actions(spark, folder).createOrReplaceTempView("user_actions")
