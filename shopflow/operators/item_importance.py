@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.sources.storage import materialize
 
 DAMPING = 0.85
+HOPS_PER_TABLE = 8
 
 
 def item_importance(
@@ -19,32 +20,32 @@ def item_importance(
     probability ``1 - damping``, and always after an item without transitions. ``items`` holds every item
     and its number of ``rows``, by which the first estimate is made; without items the result is empty.
 
-    Every step is written below ``scratch``. When no value changes by more than ``tolerance`` times the
-    least possible importance, (1 - damping) / items, all values are within the share ``tolerance`` of
-    their limits: the changes still to come are sums over the same paths that make up the values themselves.
+    Every item has the value 1 plus ``damping`` times what flows in. Jumps reach all items alike, so they
+    only scale the values, which are divided by their sum at the end. Once no value changes by more
+    than ``tolerance``, all are within that share of their limits: what is still to come is a sum over
+    the same paths that make up the values themselves. Values are written below ``scratch`` after every few hops.
     """
     n, rows = items.agg(F.count(F.lit(1)), F.sum("rows")).first()
-    # Cached by item for all steps; what a lost executor held is read again from the written tables.
-    moves = transitions.select("item_id", "next_item_id", "probability").repartition("item_id").persist()
-    try:
-        jump = (1 - damping) / max(n, 1)
-        first = items.join(transitions.select("item_id").distinct().withColumn("leads_on", F.lit(True)), "item_id", "left")
-        first = first.select(
-            "item_id", F.isnull("leads_on").alias("dead_end"), (F.lit(jump) + damping * F.col("rows") / F.lit(rows or 1)).alias("importance"), F.lit(1.0).alias("change")
+    # A move to itself without weight keeps items that nothing flows into, and brings their last value along.
+    stay = items.select("item_id", F.col("item_id").alias("next_item_id"), F.lit(0.0).alias("probability"))
+    # Cached by item for all hops; what a lost executor held is read again from the written tables.
+    moves = transitions.select(stay.columns).union(stay).repartition("item_id").persist()
+
+    def hop(values: DataFrame) -> DataFrame:
+        return values.join(moves, "item_id").groupBy(F.col("next_item_id").alias("item_id")).agg(
+            (1 + damping * F.sum(F.col("value") * F.col("probability"))).alias("value"),
+            F.max(F.when(F.col("probability") == 0, F.col("value"))).alias("before"),
         )
-        ranks = materialize(first, spark, f"{scratch}/step-0")
-        step = 0
-        while True:
-            change, stranded = ranks.agg(F.max("change"), F.sum(F.when(F.col("dead_end"), F.col("importance")))).first()
-            if change is None or change <= tolerance * jump:
-                return ranks.select("item_id", "importance")
+
+    try:
+        values = items.select("item_id", (1 + damping / (1 - damping) * n * F.col("rows") / F.lit(rows or 1)).alias("value"))
+        step, change = 0, None
+        while step == 0 or (change is not None and change > tolerance):
+            for _ in range(HOPS_PER_TABLE):
+                values = hop(values)
+            values = materialize(values, spark, f"{scratch}/hops-{step}")
+            change, total = values.agg(F.max(F.abs(F.col("value") - F.col("before"))), F.sum("value")).first()
             step += 1
-            base = jump + damping * (stranded or 0.0) / n
-            inflow = ranks.join(moves, "item_id").groupBy(F.col("next_item_id").alias("item_id")).agg(F.sum(F.col("importance") * F.col("probability")).alias("inflow"))
-            value = F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))
-            moved = ranks.join(inflow, "item_id", "left").select(
-                "item_id", "dead_end", value.alias("importance"), F.abs(value - F.col("importance")).alias("change")
-            )
-            ranks = materialize(moved, spark, f"{scratch}/step-{step}")
+        return values.select("item_id", (F.col("value") / F.lit(total)).alias("importance"))
     finally:
         moves.unpersist()
