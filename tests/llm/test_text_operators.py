@@ -215,16 +215,33 @@ def test_token_counts_match_the_library_at_every_prefix(docs, none):
 
     path = tokenizer("piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    texts = {(r["doc_id"], len((r["text"] or "").encode())): r["text"] or "" for r in docs.collect()}
-    counted = token_counts.token_prefixes(docs, path).withColumn("fits", token_counts.bytes_within(9)).collect()
-    assert len(counted) == docs.count()
-    for r in counted:
-        text = texts[(r["doc_id"], r["n_bytes"])]
-        assert r["n_tokens"] == len(model.encode(text))
-        for size, n in list(zip(r["prefix_bytes"], r["prefix_tokens"], strict=True))[:40]:
-            assert n == len(model.encode(text.encode()[:size].decode()))
-        assert len(model.encode(text.encode()[: r["fits"]].decode())) <= 9
-    assert token_counts.token_prefixes(none, path).count() == 0
+    texts = collections.Counter((r["doc_id"], r["text"] or "") for r in docs.collect())
+    want = collections.Counter((i, tuple(len(model.encode(t[:k])) for k in range(1, min(len(t), 300) + 1))) for i, t in texts.elements())
+    tables = token_counts.token_prefixes(docs, path).collect()
+    assert collections.Counter((r["doc_id"], tuple(r["prefix_tokens"][:300])) for r in tables) == want
+    assert collections.Counter((r["doc_id"], len(r["prefix_tokens"])) for r in tables) == collections.Counter((i, len(t)) for i, t in texts.elements())
+
+    def fitting(text):
+        return max((k for k in range(min(len(text), 300) + 1) if len(model.encode(text[:k])) <= 9), default=0)
+
+    counted = token_counts.token_counts(docs, path, budget=9).collect()
+    rows = collections.Counter((r["doc_id"], r["n_bytes"], r["n_tokens"], r["fitting_chars"]) for r in counted)
+    assert rows == collections.Counter((i, len(t.encode()), len(model.encode(t)), fitting(t)) for i, t in texts.elements())
+    assert token_counts.token_prefixes(none, path).count() == token_counts.token_counts(none, path).count() == 0
+
+
+def test_prefixes_of_unusual_words():
+    import sentencepiece
+
+    path = tokenizer("piece_bpe_32k.model")
+    model, prefixes = sentencepiece.SentencePieceProcessor(model_file=path), token_counts.PiecePrefixes(path)
+    pieces = sorted(prefixes.known)
+    rng = np.random.default_rng(4)
+    # Made-up texts: runs of one character, blanks, characters without a piece, and pieces put side by side.
+    made = ["a" * 70, " " * 40 + "x", "=" * 99, "\x00\x01é①é", "▁ ▁a", "<s></s><0x41>", "😀" * 50]
+    made += ["".join(rng.choice(pieces, 6)) for _ in range(300)]
+    for text in made:
+        assert token_counts.at_every_character(prefixes.words(text)).tolist() == [len(model.encode(text[:k])) for k in range(1, len(text) + 1)]
 
 
 def test_boundaries_survive_their_coding():
