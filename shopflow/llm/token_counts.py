@@ -13,6 +13,7 @@ import functools
 import os
 import re
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -74,9 +75,10 @@ class PiecePrefixes:
 
     def _extend(self, word: str, counts: list[int], last: list[str]) -> tuple[list[int], list[str]]:
         """Carry on the counts and last tokens of a word's shorter prefixes, the empty one included, to its end."""
-        known, longest = self.known, self.longest
+        known, longest, at = self.known, self.longest, len(counts) - 1 - len(last[-1])
         for end in range(len(counts), len(word) + 1):
-            for start in range(end - longest if end > longest else 0, end):
+            # A token mostly grows or is followed by a new one, so its start and what follows are tried first.
+            for start in chain(range(at, end), range(max(0, end - longest), at)):
                 piece = word[start:end]
                 lefts = known.get(piece)
                 if lefts is not None:
@@ -84,11 +86,13 @@ class PiecePrefixes:
                     if stays or (stays is None and self._stays(last[start], piece)):
                         counts.append(counts[start] + 1)
                         last.append(piece)
+                        at = start
                         break
             else:
                 # A character without a piece is written as its bytes.
                 counts.append(counts[-1] + len(word[end - 1].encode()))
                 last.append(word[end - 1])
+                at = end - 1
         return counts, last
 
     def words(self, text: str) -> list[Sequence[int]]:
