@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -116,28 +116,34 @@ def _pieces(path: str) -> PiecePrefixes:
 
 
 @functools.cache
-def _tokenizer(path: str):
+def _library(path: str) -> Callable[[str], int]:
+    """The number of tokens of a whole text, as the tokenizer's own library cuts it."""
+    if path.endswith(".model"):
+        import sentencepiece
+
+        pieces = sentencepiece.SentencePieceProcessor(model_file=path)
+        return lambda text: len(pieces.encode(text, num_threads=1))
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_file(path)
     model.no_truncation()
     model.no_padding()
-    return model
+    return lambda text: len(model.encode(text, add_special_tokens=False).ids)
 
 
-def _count(path: str, text: str, budget: int) -> tuple[int, int | None]:
-    if path.endswith(".json"):
-        n = len(_tokenizer(path).encode(text, add_special_tokens=False).ids)
-        return n, len(text) if n <= budget else None
+def _count(path: str, text: str, budget: int | None) -> tuple[int, int | None]:
+    if budget is None or path.endswith(".json"):
+        n = _library(path)(text)
+        return n, len(text) if budget is not None and n <= budget else None
     words = _pieces(path).words(text)
-    n = int(sum(w[-1] for w in words))
+    n = sum(w[-1] for w in words)
     if n <= budget:
         return n, len(text)
     fitting = np.flatnonzero(at_every_character(words) <= budget)
     return n, int(fitting[-1]) + 1 if len(fitting) else 0
 
 
-def _counts(path: str, budget: int):
+def _counts(path: str, budget: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, BATCH_TEXTS):
@@ -192,12 +198,13 @@ def token_prefixes(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     return source.mapInArrow(_tables(tokenizer), f"id {kind}, prefix_tokens array<int>").withColumnRenamed("id", id_col)
 
 
-def token_counts(docs: DataFrame, tokenizer: str, budget: int = LIMIT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_counts(docs: DataFrame, tokenizer: str, budget: int | None = LIMIT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(<id>, n_bytes, n_tokens, fitting_chars)`` for every row of ``docs``, as ``token_prefixes`` has them.
 
     ``fitting_chars`` is the number of characters of the longest prefix of at most ``budget`` tokens. ``tokenizer`` may
     also be a ``.json`` file of the tokenizers library. Its rules look ahead for where words end, so it counts whole
-    texts only, and ``fitting_chars`` is null for texts beyond the budget. A null text counts as empty.
+    texts only, and ``fitting_chars`` is null for texts beyond the budget. Without a budget, no prefixes are
+    counted, which is faster, and ``fitting_chars`` is null. A null text counts as empty.
     """
     source, kind = _source(docs, id_col, text_col)
     schema = f"id {kind}, n_bytes long, n_tokens long, fitting_chars long"
@@ -212,7 +219,7 @@ def with_token_counts(
     carried = [c for c in rows.columns if keep_text or c != text_col]
     # Plain names inside, for columns may be called anything.
     row = F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(carried)])
-    counted = token_counts(rows.select(row.alias("row"), F.col(text_col).alias("text")), tokenizer or default_tokenizer(), id_col="row")
+    counted = token_counts(rows.select(row.alias("row"), F.col(text_col).alias("text")), tokenizer or default_tokenizer(), None, "row")
     named = counted.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(carried)], "n_tokens")
     return keep(named, spark, "token-counts")
 

@@ -227,6 +227,9 @@ def test_token_counts_match_the_library_at_every_prefix(docs, none):
     counted = token_counts.token_counts(docs, path, budget=9).collect()
     rows = collections.Counter((r["doc_id"], r["n_bytes"], r["n_tokens"], r["fitting_chars"]) for r in counted)
     assert rows == collections.Counter((i, len(t.encode()), len(model.encode(t)), fitting(t)) for i, t in texts.elements())
+    for file in (path, tokenizer("word_bpe_49k.json")):
+        by_budget = [token_counts.token_counts(docs, file, budget).drop("fitting_chars").collect() for budget in (9, None)]
+        assert collections.Counter(by_budget[0]) == collections.Counter(by_budget[1])
     assert token_counts.token_prefixes(none, path).count() == token_counts.token_counts(none, path).count() == 0
 
 
