@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.ml import segments
 from shopflow.operators import behavior as ops
 from shopflow.operators import item_importance as importance_ops
 from shopflow.operators import revisit_survival
@@ -257,6 +258,14 @@ FROM c
 """
 
 
+def user_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Shoppers in ``k`` segments of similar behavior, from rare visitors to frequent buyers."""
+    run = output_dir(spark, "user_segments", [tables.table_path(folder, "user_actions")])
+    with scratch_dir(spark, "user_segments") as scratch:
+        profiles = materialize(user_behavior_profile(spark, folder), spark, f"{scratch}/profiles")
+        return materialize(segments.user_segments(spark, profiles, scratch, k), spark, f"{run}/segments")
+
+
 def item_importance(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the shoppers' movement between items flows through each item; all items sum to 1."""
     run = output_dir(spark, "item_importance", [tables.table_path(folder, "user_actions")])
