@@ -52,6 +52,29 @@ def test_popular_items_skip_what_a_user_has(spark):
     assert ops.popular_items(inter, inter.select("user_id", "item_id").limit(0)).count() == 0
 
 
+def test_recommended_items_are_the_best_of_all_blocks(spark):
+    rng = random.Random(6)
+    own = {(rng.randint(1, 12), rng.randint(1, 30)) for _ in range(60)} | {(77, 500)}
+    # Few different values, so that many scores tie, also after rounding only.
+    sim = {(i, j): rng.choice([0.25, 0.5, 0.5 + 2e-7]) for i in range(1, 31) for j in range(1, 41) if i != j and rng.random() < 0.6}
+    want = []
+    for u in sorted({u for u, _ in own}):
+        scores = {}
+        for (i, j), s in sim.items():
+            if (u, i) in own and (u, j) not in own:
+                scores[j] = scores.get(j, 0) + s
+        best = sorted((-round(s, 6), j) for j, s in scores.items())[:5]
+        want += [(u, rank, j, -s) for rank, (s, j) in enumerate(best, 1)]
+    inter = spark.createDataFrame([(u, i, 1) for u, i in own], "user_id long, item_id long, n long")
+    pairs = spark.createDataFrame([(*p, s) for p, s in sim.items()], "item_id long, other_item_id long, similarity double")
+    for block_rows in (20, 10_000):
+        best = ops.recommend_items(inter, pairs, 5, block_rows)
+        assert sorted(tuple(r) for r in best.collect()) == want
+        # No row for each user and similar item: the plan has no join.
+        assert "Join" not in best._jdf.queryExecution().executedPlan().toString()
+    assert ops.recommend_items(inter.limit(0), pairs).isEmpty() and ops.recommend_items(inter, pairs.limit(0)).isEmpty()
+
+
 @pytest.fixture(scope="module")
 def forecasts(spark, sf001):
     return session_jobs.session_purchase_forecast(spark, sf001).cache()
