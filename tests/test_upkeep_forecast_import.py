@@ -95,6 +95,13 @@ def test_later_rows_change_no_features(spark, sf001):
     assert found[0] and found[0] == found[1]
 
 
+def test_items_seen_early_are_counted_exactly(spark):
+    rows = [(1, 1, 1000 + i % 300, i, i % 700, "pv") for i in range(3000)] + [(1, 1, 1301, 9999, 9999, "buy")]
+    log = spark.createDataFrame(rows, "user_id long, session_no int, ts long, item_id long, category_id long, behavior string")
+    features = purchase_forecast.session_examples(log).first()["features"]
+    assert list(features)[6:8] == [3000, 700]
+
+
 def test_lines_of_a_file_read_in_many_splits_are_numbered(spark, tmp_path):
     rng = random.Random(3)
     files = {f"{name}.txt": ["x" * rng.randint(0, 40) + rng.choice(["", "\r", "ü"]) for _ in range(n)] for name, n in (("a", 900), ("b", 1), ("c", 350))}
