@@ -284,16 +284,17 @@ def quality_report(
 ) -> DataFrame:
     """Rows failing each data-quality check, one row per check (0 when none fail).
 
-    All checks are one aggregate over the scan. Exact duplicates are rows minus distinct rows;
-    the distinct count is over a struct of all columns, so rows with NULL fields still count.
+    All checks but the last are one aggregate over the scan. Exact duplicates are rows minus distinct
+    rows, NULL fields being equal. Hardly any rows are alike, so they are dealt out before they are
+    compared: a scan task would otherwise hold nearly all of its rows.
     """
     r = epoch_seconds("received_at")
     b = F.col("behavior")
     ts = F.col("ts")
     known = b.isin(*BEHAVIORS)
-    whole_row = F.struct(*[F.col(c) for c in df.columns])
-    both = df.agg(
-        (F.count(F.lit(1)) - F.count_distinct(whole_row)).alias("exact_duplicate"),
+    copies = df.repartition(*df.columns).groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("_copies"))
+    duplicates = copies.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"))
+    scanned = df.agg(
         F.count_if(F.col("item_id").isNull()).alias("null_item"),
         F.count_if(ts.isNull()).alias("null_ts"),
         F.count_if(b.isNull()).alias("null_behavior"),
@@ -302,8 +303,10 @@ def quality_report(
         F.count_if(ts > r).alias("ts_after_arrival"),
         F.count_if(r - ts > F.lit(late_seconds)).alias("late_arrival"),
     )
-    stack = ", ".join(f"'{c}', cast({c} as bigint)" for c in QUALITY_CHECKS)
-    return both.selectExpr(f"stack({len(QUALITY_CHECKS)}, {stack}) as (check, rows)")
+    names = [c for c in QUALITY_CHECKS if c != "exact_duplicate"]
+    stack = ", ".join(f"'{c}', cast({c} as bigint)" for c in names)
+    report = scanned.selectExpr(f"stack({len(names)}, {stack}) as (check, rows)")
+    return report.union(duplicates.select(F.lit("exact_duplicate"), F.col("rows").cast("long")))
 
 
 def item_conversion_funnel(df: DataFrame) -> DataFrame:
@@ -368,8 +371,10 @@ def clean_events(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Behaviors lose surrounding white space and their case. A row is unusable when it lacks user, item
     or time (``incomplete``) or its behavior is none of the four (``unknown_behavior``). Rows of the
-    same event are merged into the earliest arrival, with their number in ``copies``.
+    same event are merged into the earliest arrival, with their number in ``copies``. Few rows are merged,
+    so they are dealt out by event first, which spares the scan tasks a table of all their events.
     """
+    event = ["user_id", "item_id", "category_id", "behavior", "ts"]
     behavior = F.lower(F.btrim("behavior", F.lit(" \t\n\x0b\x0c\r")))
     reason = F.when(
         F.col("user_id").isNull() | F.col("item_id").isNull() | F.col("ts").isNull(), F.lit("incomplete")
@@ -377,9 +382,8 @@ def clean_events(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     events = (
         df.where(reason.isNull())
         .withColumn("behavior", behavior)
-        .groupBy("user_id", "item_id", "category_id", "behavior", "ts")
+        .groupBy(*event)
         .agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("copies"))
-        .select("user_id", "item_id", "category_id", "behavior", "ts", "received_at", "copies")
     )
     return events, df.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
