@@ -382,6 +382,7 @@ def clean_events(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     events = (
         df.where(reason.isNull())
         .withColumn("behavior", behavior)
+        .repartition(*event)
         .groupBy(*event)
         .agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("copies"))
     )

@@ -319,3 +319,32 @@ def test_clean_log_merges_spellings_and_sets_unusable_rows_aside(spark):
     got = {(r["category_id"], r["behavior"], r["copies"]) for r in events.collect()}
     assert got == {(None, "pv", 2), (3, "buy", 1)}
     assert sorted(r["reason"] for r in unusable.collect()) == ["incomplete", "unknown_behavior"]
+
+
+def test_events_are_dealt_out_before_they_are_compared(spark):
+    log = spark.createDataFrame([(1, 2, 3, "pv", 4, None)] * 3 + [(1, 2, None, "pv", 4, None)] * 2, USER_ACTIONS_SCHEMA)
+    report = behavior.quality_report(log)
+    assert {r["check"]: r["rows"] for r in report.collect()}["exact_duplicate"] == 3
+    for df in (behavior.quality_report(log), behavior.clean_events(log)[0]):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" not in plan.split("Exchange hashpartitioning(user_id")[-1]
+
+
+def test_a_busy_user_is_exported_by_several_tasks(spark, tmp_path):
+    # Made-up log: user 0 has 12 long sessions, the others 12 short ones each.
+    rows = [(u, 1, 1, "pv", 10_000 * s + k, None) for u in range(30) for s in range(12) for k in range(40 if u == 0 else 2)]
+    log = spark.createDataFrame(rows, USER_ACTIONS_SCHEMA)
+    records = sessions.session_features(log, with_events=True)
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sessions.write_session_json(records, log, str(tmp_path / "all"), most_events=100)
+        sessions.write_session_json_by_user(records, log, str(tmp_path / "users"), most_events=100)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    want = sorted((u, s) for u in range(30) for s in range(1, 13))
+    for name in ("all", "users"):
+        read = sessions.read_session_json(spark, str(tmp_path / name)).select("user_id", "session_no", F.input_file_name().alias("file")).collect()
+        assert sorted((r["user_id"], r["session_no"]) for r in read) == want
+        files = {u: len({r["file"] for r in read if r["user_id"] == u}) for u in range(30)}
+        assert files.pop(0) > 1 and set(files.values()) == {1}
