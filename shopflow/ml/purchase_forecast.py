@@ -32,11 +32,13 @@ def session_examples(rows: DataFrame, observed_seconds: int = OBSERVED_SECONDS,
         F.max((~seen & behavior_is("buy")).cast("int")).alias("bought_later"),
         *counts,
         F.count_if(seen).alias("steps"),
-        F.max(F.when(seen, F.col("_after"))).alias("last_step"),
+        # The largest of structs makes Spark sort the rows and sum up one session after another. In a hash table,
+        # the sketches below would take kilobytes for every session of a task at once.
+        F.max(F.when(seen, F.struct("_after")))["_after"].alias("last_step"),
         F.max(F.when(seen & ~behavior_is("pv"), F.col("_after"))).alias("last_other"),
-        # Sets of what was seen in the first minutes are small; a sketch would take kilobytes for every session.
-        F.size(F.collect_set(F.when(seen, F.col("item_id")))).alias("items"),
-        F.size(F.collect_set(F.when(seen, F.col("category_id")))).alias("categories"),
+        # Sketches take the same memory however long a session is.
+        F.approx_count_distinct(F.when(seen, F.col("item_id")), 0.02).alias("items"),
+        F.approx_count_distinct(F.when(seen, F.col("category_id")), 0.02).alias("categories"),
     )
     numbers = [*BEHAVIORS, "steps", "last_step", "items", "categories"]
     features = [F.col(c).cast("double") for c in numbers]

@@ -95,11 +95,15 @@ def test_later_rows_change_no_features(spark, sf001):
     assert found[0] and found[0] == found[1]
 
 
-def test_items_seen_early_are_counted_exactly(spark):
-    rows = [(1, 1, 1000 + i % 300, i, i % 700, "pv") for i in range(3000)] + [(1, 1, 1301, 9999, 9999, "buy")]
+def test_sessions_are_summed_up_one_by_one(spark):
+    rows = [(1, 1, 1000 + i, i % 4, i % 2, "pv") for i in range(9)] + [(1, 1, 1301, 9, 9, "buy"), (2, 1, 5, 1, None, "cart")]
     log = spark.createDataFrame(rows, "user_id long, session_no int, ts long, item_id long, category_id long, behavior string")
-    features = purchase_forecast.session_examples(log).first()["features"]
-    assert list(features)[6:8] == [3000, 700]
+    examples = purchase_forecast.session_examples(log)
+    assert {r["user_id"]: list(r["features"])[4:8] for r in examples.collect()} == {1: [9, 8, 4, 2], 2: [1, 0, 1, 0]}
+    # The aggregate by session and start has the sketches, which a hash table would hold for all sessions of a task.
+    plan = examples._jdf.queryExecution().executedPlan().toString()
+    kinds = [line for line in plan.splitlines() if "Aggregate" in line and "start_ts" in line.split("functions")[0]]
+    assert kinds and all("SortAggregate" in line for line in kinds)
 
 
 def test_lines_of_a_file_read_in_many_splits_are_numbered(spark, tmp_path):
