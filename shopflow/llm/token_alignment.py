@@ -263,6 +263,15 @@ def _scores(postings: pa.Table) -> pa.Table:
     )
 
 
+def _counted_scores(postings: pa.Table, counts: pa.Table) -> pa.Table:
+    """The scores of one block from its postings and its pairs' counts, which come in any order."""
+    pairs, counted = ((t.column("a").to_numpy().astype(np.int64) << 32) + t.column("b").to_numpy() for t in (postings, counts))
+    order = np.argsort(counted)
+    place = order[np.searchsorted(counted, pairs, sorter=order)]
+    columns = {name: pa.array(counts.column(name).to_numpy()[place]) for name in ("count", "best")}
+    return _scores(pa.table({"block": postings.column("block"), "planes": postings.column("planes"), **columns}))
+
+
 def token_alignment(
     spark: SparkSession, docs: DataFrame, tokenizers: tuple[str, str], id_col: str = "doc_id", text_col: str = "text"
 ) -> tuple[DataFrame, DataFrame]:
@@ -289,9 +298,13 @@ def token_alignment(
     pairs = postings.groupBy("a", "b").agg(F.sum("links").alias("links"), F.sum("documents").alias("documents"))
     pairs = pairs.withColumn("best", F.col("links") == F.max("links").over(Window.partitionBy("b")))
     pairs = keep(pairs, spark, "token-pair-counts")
-    counted = postings.drop("links").join(pairs.select("a", "b", F.col("links").alias("count"), F.col("best").cast("long")), ["a", "b"])
-    scores = counted.select("block", "planes", "count", "best").groupBy("block")
-    scores = scores.applyInArrow(_scores, "block long, document int, n_best long, count_sum long")
+    # The bitmaps make up nearly all of the postings, so they are moved once, to their block; only the pairs' ids
+    # are joined with the counts.
+    counts = pairs.select("a", "b", F.col("links").alias("count"), F.col("best").cast("long").alias("best"))
+    counted = postings.select("block", "a", "b").join(counts, ["a", "b"])
+    counted = counted.select("block", "a", "b", "count", "best").toDF("block", "a", "b", "count", "best")  # columns of its own
+    blocks = postings.select("block", "a", "b", "planes").groupBy("block").cogroup(counted.groupBy("block"))
+    scores = blocks.applyInArrow(_counted_scores, "block long, document int, n_best long, count_sum long")
     aligned = index.where("document is not null").join(scores, ["block", "document"], "left")
     figures = [F.coalesce(name, F.lit(0)).alias(name) for name in (*FIGURES, "n_best", "count_sum")]
     return aligned.select(F.col("id").alias(id_col), *figures, "groups_sha256"), pairs

@@ -226,6 +226,18 @@ def test_alignment_matches_plain_version(spark, docs, none, small_blocks, monkey
     assert token_alignment.token_alignment(spark, none, tokenizers())[0].count() == 0
 
 
+def test_alignment_moves_bitmaps_once(spark, docs):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        aligned, _ = token_alignment.token_alignment(spark, docs.where("length(text) < 100"), tokenizers())
+        plan = aligned._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    joins = re.findall(r"Join Inner.*\n.*Project .*", plan)
+    assert joins and not any("planes" in j for j in joins)
+
+
 def test_bitmaps_of_common_pairs():
     import numpy as np
     import pyarrow as pa
