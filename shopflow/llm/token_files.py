@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.elias_fano import EliasFano
-from shopflow.llm.inputs import held, keep, read_documents, text_groups
+from shopflow.llm.inputs import held, keep, read_documents, small_batches, text_groups
 from shopflow.llm.shared_files import new_file, open_storage
 from shopflow.sources.storage import new_run_dir
 
@@ -32,8 +32,9 @@ END_ID = 2
 MAGIC = b"TOKENS01"
 # ids, documents, documents without a key, bytes an id, low bits, bytes of the low and high parts, magic
 FOOTER = "<QQQIIQQ8s"
-CACHED_WORDS = 800_000
-ENCODED_TEXTS = 1 << 14
+CACHED_WORDS = 500_000
+ENCODED_TEXTS = 1 << 12
+SPLIT_BYTES = 1 << 20  # of text that is cut into words at once, which takes many times that in memory
 READ_DOCUMENTS = 4096
 READ_BYTES = 16 << 20
 
@@ -114,7 +115,7 @@ def _writer(folder: str, tokenizer: str, end_id: int) -> Callable:
                 first = (batch.column("id")[0].as_py(), batch.column("tie")[0].as_py())
             nulls += batch.column("id").null_count
             keys.append(batch.column("id").fill_null(0).to_numpy(zero_copy_only=False).astype("<i8"))
-            for _, texts in text_groups(batch):
+            for _, texts in text_groups(batch, SPLIT_BYTES):
                 encoded = encoder.encode(texts)
                 stream.write(end.join(encoded) + end)
                 lengths = np.array([len(e) for e in encoded], np.int64) // len(end) + 1
@@ -154,7 +155,8 @@ def write_token_files(
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("tie"), F.col(text_col).alias("text"))
     ordered = source.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie")
     schema = "file string, first_id long, first_tie long, documents long, ids long"
-    files = keep(ordered.mapInArrow(_writer(folder, tokenizer, end_id), schema), spark, "token-files", lasting=True)
+    with small_batches(spark):
+        files = keep(ordered.mapInArrow(_writer(folder, tokenizer, end_id), schema), spark, "token-files", lasting=True)
     # One row per file, so the running total is taken here.
     rows = files.orderBy(F.asc_nulls_first("first_id"), "first_tie").select("file", "documents", "ids").collect()
     starts = np.cumsum([0] + [r["ids"] for r in rows]).tolist()

@@ -270,6 +270,37 @@ def test_token_files_return_what_the_library_encodes(spark, docs, none, name):
     assert token_files.read_token_files(token_files.write_token_files(spark, none, tokenizer(name))).count() == 0
 
 
+def test_token_writer_cuts_up_little_text_at_once(tmp_path, monkeypatch):
+    import pyarrow as pa
+
+    sizes = []
+
+    class Counting:
+        dtype = np.dtype("<u2")
+
+        def encode(self, texts):
+            sizes.append(sum(map(len, texts)))
+            return [b""] * len(texts)
+
+    monkeypatch.setattr(token_files, "held", lambda *_: Counting())
+    texts = ["some words " * 1000] * 500
+    batch = pa.RecordBatch.from_pydict({"id": list(range(500)), "tie": [0] * 500, "text": texts})
+    (written,) = token_files._writer(str(tmp_path), "", 2)(iter([batch]))
+    assert written["documents"].to_pylist() == [500] and sum(sizes) == 500 * 11_000
+    assert max(sizes) < (1 << 20) + 11_000
+
+
+def test_small_batches_reach_python(spark):
+    import pyarrow as pa
+
+    before = spark.conf.get(inputs.BATCH_ROWS)
+    rows = spark.range(0, 5000, 1, 1).selectExpr("id", "'text' as text")
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"rows": [b.num_rows]}) for b in batches)
+    with inputs.small_batches(spark):
+        assert {r["rows"] for r in rows.mapInArrow(sizes, "rows long").collect()} == {1000}
+    assert spark.conf.get(inputs.BATCH_ROWS) == before
+
+
 def test_languages_of_held_out_texts(spark, docs, none):
     parts = {"aa": ["tion", "ing", "the", "er"], "bb": ["eux", "oi", "que", "ère"], "cc": ["sch", "ung", "ä", "keit"]}
     rows = []
