@@ -1,5 +1,8 @@
 """Jobs over inputs that are stored as folders, change between runs or hold awkward numbers."""
 
+import gc
+import weakref
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +127,32 @@ def test_interrupted_grid_goes_on_after_its_last_batch(spark, sf001, tmp_path):
     prepared.release()
 
 
+def test_grid_holds_only_the_best_model(spark, sf001, tmp_path):
+    prepared = selection.prepare(pages.labeled_records(spark, sf001), scaled=False)
+    fitted, alive = [], []
+
+    class Watched:
+        def __init__(self, params):
+            self.estimator = selection.make_forest(params)
+
+        def fit(self, rows):
+            gc.collect()
+            alive.append(sum(m() is not None for m in fitted))
+            model = self.estimator.fit(rows)
+            fitted.append(weakref.ref(model))
+            return model
+
+    selection.run_grid(prepared, Watched, [*SMALL_GRID, ("gini", 4, 5, 7)], str(tmp_path), parallelism=1)
+    assert alive == [0, 1, 1, 1]
+    prepared.release()
+
+
+@pytest.mark.parametrize("rows", [[(1.0, 1), (1.0, 0), (1.0, 1), (0.0, 1), (0.0, 0), (0.0, 0), (0.0, 0)], [(1.0, 0), (1.0, 1)]])
+def test_area_of_predictions_is_the_same_from_counts(spark, rows):
+    scored = spark.createDataFrame(rows, "label double, prediction int").selectExpr("*", "0.5D as probability", "1 as g")
+    assert evaluation.hard_auc(scored) == evaluation.hard_and_soft_auc(scored, ["g"]).first()["auc_hard"]
+
+
 def test_an_unfinished_run_is_taken_up_and_published_last(spark, tmp_path):
     home = str(tmp_path)
     first = open_run(spark, home)
