@@ -15,11 +15,13 @@ import itertools
 import json
 import os
 import re
+import string
 import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,8 @@ SPLIT_BYTES = 1 << 20  # of text that is cut into words at once, which takes man
 READ_DOCUMENTS = 4096
 READ_BYTES = 16 << 20
 
-_LETTERS_THEN_MARKS = re.compile(rb"(.*[A-Za-z])([.,;:!?]+)", re.DOTALL)
+_MARKS = re.escape(string.punctuation)
+_LATIN = string.ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x250)) if c.isalpha())
 
 
 class Encoder:
@@ -69,8 +72,21 @@ class Encoder:
             )
             and not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] for t in described["added_tokens"])
         )
+        # What the steps before the model make of a letter does not depend on the Latin letters around it, so
+        # the model alone can encode a word of them, which takes a fifth of the time.
+        self.letters = {ord(c): pieces[0] for c in _LATIN if self.by_word and len(pieces := self._pieces(c)) == 1}
+        known = "".join(map(chr, self.letters))
+        tokens = [t["content"] for t in described["added_tokens"]]
+        apart = self._pieces(known) == ["".join(self.letters.values())] and not any(re.fullmatch(f"[{_LATIN}]*[{_MARKS}]*", t) for t in tokens)
+        self.letters_then_marks = re.compile(f"([{known}]+)([{_MARKS}]*)" if apart else "(?!)")
+        self.vocabulary = self.model.model
         self.words: dict[bytes, bytes] = {}
 
+    def _pieces(self, text: str) -> list[str]:
+        """What the model gets to encode, piece by piece."""
+        normal = self.model.normalizer.normalize_str(text) if self.model.normalizer else text
+        return [piece for piece, _ in self.model.pre_tokenizer.pre_tokenize_str(normal)] if self.model.pre_tokenizer else [normal]
+
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         ids = []
         # The library's results are many times the size of the ids, so only a few texts' exist at once.
@@ -79,26 +95,41 @@ class Encoder:
             ids += [np.array(f.ids, self.dtype).tobytes() for f in found]
         return ids
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         """Encode new words; marks after a last letter are tokens of their own, so they are cut off."""
-        parts = {w: m.groups() if b"<|" not in w and (m := _LETTERS_THEN_MARKS.fullmatch(w)) else (w,) for w in words}
-        new = [p for p in {p for ps in parts.values() for p in ps} if p not in self.words]
-        self.words.update(zip(new, self._encode(new), strict=True))
-        for word, own in parts.items():
-            if len(own) > 1:
-                self.words[word] = self.words[own[0]] + self.words[own[1]]
+        known, others, marked, size = self.words, set(), [], int(self.dtype[-1])
+        for word in words:
+            parts = self.letters_then_marks.fullmatch(word.decode())
+            if not parts:
+                others.add(word)
+                continue
+            letters, marks = parts.groups()
+            key = letters.encode() if marks else word
+            if key not in known:
+                found = self.vocabulary.tokenize(letters.translate(self.letters))
+                known[key] = b"".join([token.id.to_bytes(size, "little") for token in found])
+            if marks:
+                marked.append((word, key, marks.encode()))
+        others.update(marks for _, _, marks in marked if marks not in known)
+        known.update(zip(others, self._encode(list(others)), strict=True))
+        for word, letters, marks in marked:
+            known[word] = known[letters] + known[marks]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:
             return self._encode(texts)
-        split = [t.split() for t in texts]
         if len(self.words) > CACHED_WORDS:
             # Common words were met early; most of the later ones never come again.
             self.words = dict(itertools.islice(self.words.items(), CACHED_WORDS // 2))
-        missing = set().union(*split).difference(self.words)
-        if missing:
-            self._learn(missing)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
+        self._learn([w for w in distinct if w not in self.words])
+        ids = pa.array(map(self.words.__getitem__, distinct), pa.large_binary()).take(words.indices)
+        _, offsets, data = ids.buffers()
+        edges = np.frombuffer(offsets, np.int64, len(ids) + 1)[split.offsets.to_numpy()].tolist()
+        data = data.to_pybytes() if data else b""
+        return [data[a:b] for a, b in itertools.pairwise(edges)]
 
 
 def _writer(folder: str, tokenizer: str, end_id: int) -> Callable:

@@ -270,6 +270,18 @@ def test_token_files_return_what_the_library_encodes(spark, docs, none, name):
     assert token_files.read_token_files(token_files.write_token_files(spark, none, tokenizer(name))).count() == 0
 
 
+def test_words_of_latin_letters_are_encoded_by_the_model_alone():
+    encoder = token_files.Encoder(tokenizer("word_bpe_49k.json"))
+    whole, passed = encoder._encode, []
+    encoder._encode = lambda texts: passed.extend(texts) or whole(texts)
+    # Made-up texts.
+    words = ["Größe naïve, ŁÓDŹ (sic!) the THE... end***", "", "  The\x0bGröße\n"]
+    assert encoder.encode([t.encode() for t in words]) == whole([t.encode() for t in words])
+    assert sorted(passed) == [b"", b"(sic!)", b"***", b",", b"..."]
+    odd = ["İstanbul ŉ ſo ΣΑΣ e\u0301a don't I'LL a1b22 x\x1cy\x85z", "<|endoftext|>a b<|endoftext|> endoftext|>", "각 ᄀ\u1161 ǅ 😀a"]
+    assert encoder.encode([t.encode() for t in odd]) == whole([t.encode() for t in odd])
+
+
 def test_token_writer_cuts_up_little_text_at_once(tmp_path, monkeypatch):
     import pyarrow as pa
 
