@@ -43,8 +43,15 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources: every document stays, those of small sources may come twice."""
-    counted = with_token_counts(spark, docs, _tokenizer(), keep_text=True)
-    return mix_sources(spark, counted, F.col("n_tokens")).select(docs.columns)
+    # Documents are drawn without their texts, so each text is written and moved once, however often it is drawn.
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    every = [*columns, *[F.isnull(c) for c in columns]]
+    keys = ["_row", "_row_too"]
+    keyed = docs.select("*", F.xxhash64(*every).alias("_row"), F.hash(*every).alias("_row_too"))
+    counted = with_token_counts(spark, keyed.select("doc_id", "source", "text", *keys), _tokenizer())
+    draws = mix_sources(spark, counted, F.col("n_tokens")).groupBy(*keys).agg(F.count(F.lit(1)).alias("_draws"))
+    drawn = keyed.dropDuplicates(keys).join(draws, keys)
+    return drawn.withColumn("_draw", F.explode(F.sequence(F.lit(1), F.col("_draws").cast("int")))).select(*columns)
 
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -428,3 +428,15 @@ def test_filters_leave_only_their_result_behind(spark, docs, tmp_path, monkeypat
     items = spark.createDataFrame([(1, " ".join(sentence(12, 60)))], "item_id long, text string")
     contamination.drop_contaminated(spark, docs, items).count()
     assert sorted(name.rsplit("-", 1)[0] for name in os.listdir(tmp_path)) == ["contaminated", "near-duplicate-choice"]
+
+
+def test_sources_are_mixed_without_writing_texts_again(spark, docs, monkeypatch):
+    import corpus_pipeline
+
+    path, written = tokenizer("word_bpe_49k.json"), []
+    counted = token_counts.with_token_counts(spark, docs, path, keep_text=True)
+    count = lambda *a, **k: written.append(token_counts.with_token_counts(*a, **k)) or written[-1]
+    monkeypatch.setattr(corpus_pipeline, "with_token_counts", count)
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "")
+    assert collections.Counter(mixed.collect()) == collections.Counter(mixing.mix_sources(spark, counted, F.col("n_tokens")).select(docs.columns).collect())
+    assert mixed.columns == docs.columns and "text" not in written[0].columns
