@@ -1,8 +1,8 @@
 """A stored item similarity table that follows the last four weeks of the log, week by week.
 
-Only shoppers who were active in the arriving or in a leaving week change any sum. A refresh therefore
-takes these shoppers' old pair sums away, adds their new ones, and leaves all other pairs as stored,
-instead of building every pair again.
+Only shoppers who were active in the arriving or in a leaving week change any sum, and of their pairs only
+those with an item whose count changed. A refresh therefore adds up these changes and leaves all other
+pairs as stored, instead of building every pair again.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.columns import is_non_view
 from shopflow.operators.behavior import valid_actions
-from shopflow.operators.recommend import item_totals, pair_sums
+from shopflow.operators.recommend import both_ways, pair_changes
 from shopflow.sources.versioned import committed_versions
 
 WINDOW_WEEKS = 4
 KEYS = ["item_id", "other_item_id"]
-STORE_SCHEMA = "item_id long, other_item_id long, similarity double, shared_users long, c long, o long, change string"
+STORE_SCHEMA = "item_id long, other_item_id long, similarity double, shared_users long, c long, c_back long, o long, change string"
 
 
 def week_of(time: Column) -> Column:
@@ -36,11 +36,6 @@ def _window(week: int | None) -> set[int]:
     return set() if week is None else {week - 7 * k for k in range(WINDOW_WEEKS)}
 
 
-def _summed(weekly: DataFrame, weeks: set[int]) -> DataFrame:
-    chosen = weekly.where(F.col("week").isin(sorted(weeks)))
-    return chosen.groupBy("user_id", "item_id").agg(F.sum("n").alias("n"))
-
-
 def refresh(spark: SparkSession, store: str, weekly: DataFrame, week: int) -> dict[str, int]:
     """Bring the table at ``store`` to the window that ends with ``week``; return what changed.
 
@@ -56,27 +51,29 @@ def refresh(spark: SparkSession, store: str, weekly: DataFrame, week: int) -> di
         return {"inserted": 0, "updated": 0, "unchanged": before, "deleted": 0, "stored": before}
     old, new = _window(last), _window(week)
     active = weekly.where(F.col("week").isin(sorted(old ^ new))).select("user_id").distinct()
-    affected = weekly.join(active, "user_id", "left_semi")
-    added, taken = pair_sums(_summed(affected, new)), pair_sums(_summed(affected, old))
-    delta = added.unionByName(taken.select(*KEYS, (-F.col("shared_users")).alias("shared_users"), (-F.col("c")).alias("c")))
-    delta = delta.groupBy(*KEYS).agg(F.sum("shared_users").alias("d_users"), F.sum("c").alias("d_c"))
-    kept = stored.select(*KEYS, F.col("shared_users").alias("s_users"), F.col("c").alias("s_c"), F.col("o").alias("s_o"))
-    sums = kept.join(delta, KEYS, "full_outer").select(
-        *KEYS,
-        (F.coalesce("s_users", F.lit(0)) + F.coalesce("d_users", F.lit(0))).alias("shared_users"),
-        (F.coalesce("s_c", F.lit(0)) + F.coalesce("d_c", F.lit(0))).alias("c"),
-        "s_c",
-        "s_o",
+    affected = weekly.join(active, "user_id", "left_semi").where(F.col("week").isin(sorted(old | new)))
+    within = lambda weeks: F.sum(F.when(F.col("week").isin(sorted(weeks)), F.col("n")).otherwise(0))
+    delta = pair_changes(affected.groupBy("user_id", "item_id").agg(F.struct(within(old).alias("old"), within(new).alias("new")).alias("n")))
+    # Either row of a pair has all sums of both, so one of them is enough to go on from.
+    kept = stored.where("item_id < other_item_id").selectExpr(
+        "item_id AS i", "other_item_id AS j", "shared_users AS s_users", "c_back AS s_i", "c AS s_j"
+    )
+    changed = lambda stored, by: F.coalesce(stored, F.lit(0)) + F.coalesce(by, F.lit(0))
+    sums = kept.join(delta, ["i", "j"], "full_outer").select(
+        "i", "j", "s_i", "s_j", changed("s_users", "d_users").alias("users"), changed("s_i", "d_i").alias("c_i"), changed("s_j", "d_j").alias("c_j")
     )
+    row = lambda *names: [F.col(name).alias(to) for name, to in zip(names, [*KEYS, "shared_users", "c", "c_back", "s_c"], strict=True)]
+    pairs = both_ways(sums.where("users > 0"), row("i", "j", "users", "c_j", "c_i", "s_j"), row("j", "i", "users", "c_i", "c_j", "s_i"))
+    totals = weekly.where(F.col("week").isin(sorted(old | new))).groupBy("item_id").agg(within(old).alias("s_o"), within(new).alias("o"))
     # Fractions are compared crosswise, in decimals that hold the products.
     wide = lambda name: F.col(name).cast("decimal(19)")
     same = wide("c") * wide("s_o") == wide("s_c") * wide("o")
-    rows = sums.where("shared_users > 0").join(item_totals(_summed(weekly, new)), "item_id")
-    rows = rows.select(
+    rows = pairs.join(totals, "item_id").select(
         *KEYS,
         F.sqrt(F.col("c") / F.col("o")).alias("similarity"),
         "shared_users",
         "c",
+        "c_back",
         "o",
         F.when(F.col("s_c").isNull(), "inserted").when(same, "unchanged").otherwise("updated").alias("change"),
     )

@@ -40,6 +40,14 @@ def test_refreshed_similarity_equals_a_full_computation(spark, tmp_path):
         assert again == {"inserted": 0, "updated": 0, "unchanged": len(want), "deleted": 0, "stored": len(want)}
 
 
+def test_only_changed_pairs_are_added_up(spark):
+    rows = [(1, 1, (2, 2)), (1, 2, (1, 1)), (1, 3, (1, 4)), (1, 4, (3, 0)), (2, 1, (5, 0)), (2, 2, (0, 5))]
+    inter = spark.createDataFrame(rows, "user_id long, item_id long, n struct<old: long, new: long>")
+    changes = {tuple(r) for r in ops.pair_changes(inter).collect()}
+    # Items 1 and 2 stay as they were for the first shopper, and the second never has both at once.
+    assert changes == {(1, 3, 0, 0, 3), (2, 3, 0, 0, 3), (1, 4, -1, -2, -3), (2, 4, -1, -1, -3), (3, 4, -1, -1, -3)}
+
+
 def test_popular_items_skip_what_a_user_has(spark):
     rng = random.Random(1)
     pairs = {(rng.randint(1, 8), int(rng.triangular(1, 15, 1))) for _ in range(60)} | {(99, i) for i in range(1, 15)}
