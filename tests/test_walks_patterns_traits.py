@@ -36,6 +36,23 @@ def test_importance_equals_the_solved_equations(spark, tmp_path):
     assert item_importance.item_importance(spark, items.limit(0), transitions.limit(0), str(tmp_path / "b")).count() == 0
 
 
+def test_importance_takes_few_hops_and_settles_on_circles(spark, tmp_path):
+    def walk(moves, name):
+        items = spark.createDataFrame([(i, 1 + i * i) for i in range(8)], "item_id long, rows long")
+        chances = spark.createDataFrame([(i, j, p) for i, j, p in moves], "item_id long, next_item_id long, probability double")
+        got = dict(map(tuple, item_importance.item_importance(spark, items, chances, str(tmp_path / name)).collect()))
+        matrix = np.zeros((8, 8))
+        for i, j, p in moves:
+            matrix[j, i] = p
+        want = np.linalg.solve(np.eye(8) - 0.85 * matrix, np.full(8, 0.15 / 8))
+        assert np.allclose([got[i] for i in range(8)], want, rtol=1e-3, atol=0)
+        return len(list((tmp_path / name).iterdir()))
+
+    # Shoppers go back as often as forth; plain hops would take more than 50.
+    assert item_importance.HOPS_PER_TABLE * walk([(i, (i + d) % 8, 0.5) for i in range(8) for d in (1, 7)], "line") <= 32
+    walk([(i, (i + 1) % 4 + 4 * (i == 7), 1.0) for i in range(8)], "circle")
+
+
 def test_importance_of_the_log_sums_to_one(spark, sf001):
     total, least, n = behavior.item_importance(spark, sf001).agg(F.sum("importance"), F.min("importance"), F.count("*")).first()
     assert abs(total - 1) < 1e-3 and least > 0.149 / n
