@@ -66,3 +66,19 @@ def test_quarantine_appends_each_row_once(spark, tmp_path):
     got = spark.read.parquet(paths.sink).groupBy("reason").count().collect()
     assert {r["reason"]: r["count"] for r in got} == {"late": 3, "incomplete": 3}
     assert spark.read.parquet(paths.sink).where(F.col("user_id") != 9).count() == 0
+
+
+def test_a_large_batch_is_read_in_small_partitions(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    paths = StreamPaths(checkpoint=str(tmp_path / "ck"), sink=str(tmp_path / "sink"))
+    before, cores = spark.conf.get("spark.sql.files.maxPartitionBytes"), spark.sparkContext.defaultParallelism
+    # One row a file, each too late to be used. Opening a file counts as much as reading 4 MB.
+    ids = spark.range(0, 10 * cores, numPartitions=10 * cores)
+    late = F.timestamp_seconds(F.lit(T0 + 10 * DAY))
+    values = {"user_id": F.col("id"), "item_id": F.col("id"), "behavior": F.lit("pv"), "ts": F.lit(T0), "received_at": late}
+    columns = [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in USER_ACTIONS_SCHEMA.fields]
+    ids.select(columns).write.parquet(landing)
+    bs.run_to_sink(bs.late_rows_stream(bs.read_actions(spark, landing)), paths)
+    found = spark.read.parquet(paths.sink)
+    assert found.count() == 10 * cores and len(found.inputFiles()) > 2 * cores
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
